@@ -11,9 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paceline.operators import reports, staging, warehouse
+from paceline.operators import checks, ingest, reports, staging, warehouse
+from paceline.plans import loads
 from paceline.session import run_folder
-from paceline.sources.tables import read_raw, table_path
+from paceline.sources import api, export_csv
+from paceline.sources.raw_store import RawStore
+from paceline.sources.tables import read_api_batches, read_exports, read_raw, table_path
 
 
 def raw_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,3 +113,143 @@ def activity_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.monthly_heatmap(reports.activity_heatmap(fact(spark, data_dir)))
+
+
+# ---------------------------------------------------------------- checks
+
+def data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    stg = staged(spark, data_dir)
+    f = warehouse.activity_fact(stg)
+    return checks.data_tests({
+        "stage_activities": stg,
+        "date_dimension": warehouse.date_dimension(stg),
+        "activity_fact": f,
+        "run_progression": reports.run_progression(f),
+        "weekly_training": reports.weekly_training(f),
+    })
+
+
+def duplicate_activity_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.duplicate_activity_ids(raw_table(spark, data_dir))
+
+
+def null_required_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.null_required_fields(staged(spark, data_dir))
+
+
+def column_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.column_null_profile(raw_table(spark, data_dir))
+
+
+def implausible_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find rule violations and write them to a quarantine table."""
+    location = f"{run_folder(spark, 'implausible_values')}/quarantine"
+    checks.implausible_values(staged(spark, data_dir)).write.mode("overwrite").parquet(location)
+    return spark.read.parquet(location)
+
+
+def activity_type_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.activity_type_spellings(raw_table(spark, data_dir))
+
+
+# ---------------------------------------------------------------- loads
+
+def _batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_api_batches(spark, table_path(data_dir, "api_batches"))
+
+
+def _store(spark: SparkSession, data_dir: str, run: str) -> RawStore:
+    return RawStore(spark, table_path(data_dir, "raw_activities"), f"{run}/raw_loads")
+
+
+def api_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classify landed files and write the malformed ones to quarantine."""
+    batches = _batches(spark, data_dir)
+    api.malformed_files(batches).write.mode("overwrite") \
+        .parquet(f"{run_folder(spark, 'api_file_validation')}/quarantine")
+    return api.api_file_validation(batches)
+
+
+def api_activity_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return api.api_activity_rows(_batches(spark, data_dir))
+
+
+def api_batch_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land every element as JSON Lines and read the landing back."""
+    location = f"{run_folder(spark, 'api_batch_landing')}/landing"
+    api.land_api_batches(_batches(spark, data_dir), location)
+    return api.read_landed(spark, location).select(
+        "file_name", "position", "id", "start_date_local", "distance", "moving_time")
+
+
+def api_raw_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.api_raw_mapping(api.api_activity_rows(_batches(spark, data_dir)))
+
+
+def api_unknown_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return api.api_unknown_keys(_batches(spark, data_dir))
+
+
+def api_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all landed API files into a raw store over the stored raw table; return
+    the appended rows."""
+    run = run_folder(spark, "api_ingest")
+    result = loads.load_api_batches(spark, _batches(spark, data_dir), _store(spark, data_dir, run), run)
+    return read_raw(spark, result.appended)
+
+
+def api_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = run_folder(spark, "api_load_counts")
+    result = loads.load_api_batches(spark, _batches(spark, data_dir), _store(spark, data_dir, run), run)
+    return spark.read.parquet(result.counts)
+
+
+def high_water_marks(spark: SparkSession, data_dir: str) -> DataFrame:
+    stg = staged(spark, data_dir)
+    ingest.require_any_date(stg)
+    return ingest.high_water_marks(stg)
+
+
+def activities_after_mark(spark: SparkSession, data_dir: str) -> DataFrame:
+    stg = staged(spark, data_dir)
+    ingest.require_any_date(stg)
+    return ingest.activities_after_mark(api.api_activity_rows(_batches(spark, data_dir)),
+                                        ingest.high_water_marks(stg))
+
+
+def export_csv_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = export_csv.export_csv_rows(read_exports(spark, table_path(data_dir, "export_csvs")))
+    return rows.drop("exported_at")
+
+
+def export_bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = run_folder(spark, "export_bulk_load")
+    exports = read_exports(spark, table_path(data_dir, "export_csvs"))
+    result = loads.load_exports(spark, exports, _store(spark, data_dir, run), run)
+    return read_raw(spark, result.appended)
+
+
+def skipped_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    mapped = ingest.api_raw_mapping(api.api_activity_rows(_batches(spark, data_dir)))
+    return ingest.skipped_edits(mapped, raw_table(spark, data_dir))
+
+
+def lookback_misses(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = raw_table(spark, data_dir)
+    taken = ingest.api_ingest_rows(api.api_activity_rows(_batches(spark, data_dir)), raw)
+    taken_fact = warehouse.activity_fact(staging.stage_activities(taken))
+    return ingest.lookback_misses(taken_fact, warehouse.activity_fact(staging.stage_activities(raw)))
+
+
+def fact_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the API files, then upsert the refreshed facts into the stored fact."""
+    run = run_folder(spark, "fact_incremental_merge")
+    store = _store(spark, data_dir, run)
+    loads.load_api_batches(spark, _batches(spark, data_dir), store, f"{run}/load")
+    target = fact(spark, data_dir)
+    source = warehouse.activity_fact(staging.stage_activities(store.read()))
+    merged, quarantined = warehouse.merge_fact(target, source)
+    quarantined.write.mode("overwrite").parquet(f"{run}/quarantine")
+    location = f"{run}/activity_fact"
+    warehouse.write_fact(merged, location)
+    return warehouse.read_fact(spark, location)
