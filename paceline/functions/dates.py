@@ -95,4 +95,4 @@ def epoch_seconds(ts: Column | str) -> Column:
 
 def add_seconds(ts: Column | str, seconds: Column) -> Column:
     """Wall clock plus a whole number of seconds."""
-    return F.timestampadd("SECOND", seconds, _c(ts))
+    return F.timestamp_add("SECOND", seconds, _c(ts))

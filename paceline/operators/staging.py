@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paceline.schemas import RAW_COLUMNS
 from paceline.functions import (
     exact, iso_weekday, monday, month_start, parse_activity_datetime, r2, ratio,
     sunday_zero_weekday,
@@ -24,8 +25,13 @@ def _whole(c: str):
 
 
 def stage_activities(raw: DataFrame) -> DataFrame:
-    """Type, rename and enrich every raw row (54 columns plus ``athlete_id``)."""
+    """Type, rename and enrich every raw row (54 columns plus ``athlete_id``).
+
+    Columns the raw table does not define (such as a row identity) pass
+    through unchanged after ``athlete_id``.
+    """
     ts = parse_activity_datetime("activity_date")
+    extras = [c for c in raw.columns if c not in RAW_COLUMNS]
     renamed = raw.select(
         F.col("activity_id").cast("long").alias("activity_id"),
         ts.alias("activity_datetime"),
@@ -65,12 +71,13 @@ def stage_activities(raw: DataFrame) -> DataFrame:
         F.col("competition"),
         F.col("long_run"),
         F.col("athlete_id"),
+        *extras,
     )
     day = F.to_date("activity_datetime")
     km = F.col("distance_km")
     positive = km > 0
     return renamed.select(
-        *[c for c in renamed.columns if c != "athlete_id"],
+        *[c for c in renamed.columns if c != "athlete_id" and c not in extras],
         day.alias("activity_date"),
         monday(day).alias("activity_week"),
         month_start(day).alias("activity_month"),
@@ -91,4 +98,5 @@ def stage_activities(raw: DataFrame) -> DataFrame:
         (F.col("activity_type") == "Walk").alias("is_walk"),
         F.col("activity_type").isin(*STRENGTH_TYPES).alias("is_strength"),
         F.col("athlete_id"),
+        *extras,
     )

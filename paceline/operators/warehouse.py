@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,9 +29,12 @@ FACT_COLUMNS = [
 LOOKBACK_DAYS = 3
 
 
-def activity_fact(stg: DataFrame) -> DataFrame:
-    """Full-refresh fact: one row per staged row with an integer date key."""
-    return stg.withColumn("activity_date_key", date_key("activity_date")).select(*FACT_COLUMNS)
+def activity_fact(stg: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Full-refresh fact: one row per staged row with an integer date key.
+
+    ``keep`` names extra staged columns to carry after the fact columns.
+    """
+    return stg.withColumn("activity_date_key", date_key("activity_date")).select(*FACT_COLUMNS, *keep)
 
 
 def athlete_date_bounds(stg: DataFrame) -> DataFrame:

@@ -10,8 +10,9 @@ and return what they wrote, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from paceline.operators import checks, ingest, reports, staging, warehouse
+from paceline.operators import checks, ingest, patterns, reports, staging, trends, warehouse
 from paceline.plans import loads
 from paceline.session import run_folder
 from paceline.sources import api, export_csv
@@ -253,3 +254,132 @@ def fact_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     location = f"{run}/activity_fact"
     warehouse.write_fact(merged, location)
     return warehouse.read_fact(spark, location)
+
+
+# ---------------------------------------------------------------- patterns and trends
+
+def activity_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return patterns.activity_streaks(fact(spark, data_dir))
+
+
+def weekly_run_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return patterns.weekly_run_streaks(fact(spark, data_dir))
+
+
+def activity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return patterns.activity_sessions(fact(spark, data_dir))
+
+
+def overlapping_activities(spark: SparkSession, data_dir: str) -> DataFrame:
+    return patterns.overlapping_activities(fact(spark, data_dir))
+
+
+def duplicate_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return patterns.duplicate_uploads(fact(spark, data_dir))
+
+
+def duplicate_upload_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return patterns.duplicate_upload_groups(spark, patterns.duplicate_uploads(fact(spark, data_dir)))
+
+
+def gear_mileage_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
+    return patterns.gear_mileage_milestones(fact(spark, data_dir))
+
+
+def start_time_punchcard(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.start_time_punchcard(fact(spark, data_dir))
+
+
+def distance_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.distance_histogram(fact(spark, data_dir))
+
+
+def commute_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.commute_summary(fact(spark, data_dir))
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.cohort_retention(fact(spark, data_dir))
+
+
+def inactive_athletes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.inactive_athletes(fact(spark, data_dir))
+
+
+def monthly_active_athletes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.monthly_active_athletes(fact(spark, data_dir))
+
+
+def approx_monthly_active_athletes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.approx_monthly_active_athletes(fact(spark, data_dir))
+
+
+def approx_pace_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.approx_pace_quantiles(fact(spark, data_dir))
+
+
+def activity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.activity_rollup(fact(spark, data_dir))
+
+
+def year_to_date_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.year_to_date_distance(fact(spark, data_dir))
+
+
+def year_over_year_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.year_over_year_monthly(fact(spark, data_dir))
+
+
+def personal_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.personal_records(fact(spark, data_dir))
+
+
+def race_time_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.race_time_predictions(fact(spark, data_dir))
+
+
+def best_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.best_weeks(fact(spark, data_dir))
+
+
+def monthly_distance_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.monthly_distance_leaderboard(fact(spark, data_dir))
+
+
+def athlete_distance_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.athlete_distance_percentiles(fact(spark, data_dir))
+
+
+def acute_chronic_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.acute_chronic_load(fact(spark, data_dir))
+
+
+def fitness_fatigue_form(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.fitness_fatigue_form(fact(spark, data_dir))
+
+
+def training_monotony_strain(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.training_monotony_strain(fact(spark, data_dir))
+
+
+def weekly_ramp_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.weekly_ramp_flags(fact(spark, data_dir))
+
+
+def pace_trend_slope(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.pace_trend_slope(fact(spark, data_dir))
+
+
+#: Seed of the review sample; the same seed and table give the same rows.
+SAMPLE_SEED = 20240105
+
+
+def stratified_activity_sample(spark: SparkSession, data_dir: str, seed: int = SAMPLE_SEED) -> DataFrame:
+    """One percent of every activity type, drawn by a seeded hash of each raw row's
+    storage position (file and row index), so repeated rows are distinct draws."""
+    raw = raw_table(spark, data_dir).select(
+        "*", F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("row_key"))
+    f = warehouse.activity_fact(staging.stage_activities(raw), keep=["row_key"])
+    return trends.stratified_sample(f, "row_key", seed).select(
+        "activity_id", "athlete_id", "activity_type", "activity_date", "distance_km",
+        "moving_time_seconds", "pace_min_per_km")
