@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paceline.operators import checks, ingest, patterns, reports, staging, trends, warehouse
+from paceline.operators import checks, ingest, models, patterns, reports, staging, trends, warehouse
 from paceline.plans import loads
 from paceline.session import run_folder
 from paceline.sources import api, export_csv
@@ -383,3 +383,17 @@ def stratified_activity_sample(spark: SparkSession, data_dir: str, seed: int = S
     return trends.stratified_sample(f, "row_key", seed).select(
         "activity_id", "athlete_id", "activity_type", "activity_date", "distance_km",
         "moving_time_seconds", "pace_min_per_km")
+
+
+# ---------------------------------------------------------------- learned fills and profiles
+
+def calorie_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.calorie_imputation(fact(spark, data_dir))
+
+
+def activity_type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.activity_type_classifier(fact(spark, data_dir))
+
+
+def athlete_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.athlete_segments(fact(spark, data_dir))
