@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paceline.operators import checks, ingest, models, patterns, reports, staging, trends, warehouse
-from paceline.plans import loads
+from paceline.plans import build, loads
 from paceline.session import run_folder
 from paceline.sources import api, export_csv
 from paceline.sources.raw_store import RawStore
@@ -397,3 +397,24 @@ def activity_type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def athlete_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.athlete_segments(fact(spark, data_dir))
+
+
+# ---------------------------------------------------------------- builds
+
+def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full build from the raw table; returns the stored fact."""
+    result = build.build_warehouse(spark, raw_table(spark, data_dir), run_folder(spark, "warehouse_build"))
+    return warehouse.read_fact(spark, result.fact_location)
+
+
+def report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scheduled run: load new API files and exports, rebuild the warehouse from the
+    grown raw table, recompute every report and run the checks.  Returns one row
+    per stored report with its row count."""
+    run = run_folder(spark, "report_refresh")
+    store = _store(spark, data_dir, run)
+    loads.load_api_batches(spark, _batches(spark, data_dir), store, f"{run}/api_load")
+    loads.load_exports(spark, read_exports(spark, table_path(data_dir, "export_csvs")), store,
+                       f"{run}/export_load")
+    result = build.build_warehouse(spark, store.read(), f"{run}/warehouse")
+    return build.refresh_reports(spark, warehouse.read_fact(spark, result.fact_location), run)
