@@ -20,12 +20,12 @@ def _c(c: Column | str) -> Column:
 def parse_activity_datetime(text: Column | str) -> Column:
     """Parse export date text (``Jan 5, 2024, 7:03:09 AM``) as a wall clock.
 
-    Runs of white space read as one.  NULL stays NULL; any other text that
+    Runs of spaces read as one.  NULL stays NULL; any other text that
     does not parse fails the job rather than silently becoming NULL.
     """
     text = _c(text)
-    cleaned = F.trim(F.regexp_replace(text, r"\s+", " "))
-    parsed = F.to_timestamp_ntz(cleaned, F.lit(ACTIVITY_DATE_PATTERN))
+    collapsed = F.when(F.instr(text, "  ") > 0, F.regexp_replace(text, " +", " ")).otherwise(text)
+    parsed = F.to_timestamp_ntz(F.trim(collapsed), F.lit(ACTIVITY_DATE_PATTERN))
     return (F.when(text.isNull(), F.lit(None).cast("timestamp_ntz"))
             .when(parsed.isNull(),
                   F.raise_error(F.concat(F.lit("unparseable activity date text: "), text)))
@@ -87,10 +87,8 @@ def padded_month_name(d: Column | str) -> Column:
 
 def epoch_seconds(ts: Column | str) -> Column:
     """Seconds since 1970-01-01 00:00:00 of a wall clock read as UTC, as a long."""
-    ts = _c(ts)
-    day = F.to_date(ts)
-    return (F.datediff(day, F.lit("1970-01-01").cast("date")).cast("long") * 86400
-            + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts).cast("long"))
+    origin = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_diff("SECOND", origin, _c(ts)).cast("long")
 
 
 def add_seconds(ts: Column | str, seconds: Column) -> Column:
