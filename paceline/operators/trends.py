@@ -400,18 +400,38 @@ def monthly_distance_leaderboard(fact: DataFrame, k: int = 10) -> DataFrame:
                          r2(F.col("km")).alias("run_distance_km"), "run_count")
 
 
-def athlete_distance_percentiles(fact: DataFrame) -> DataFrame:
-    """Percent rank of each athlete's monthly run distance among that month's runners."""
+#: Value buckets per month used to rank athletes without sorting a whole month.
+RANK_BUCKETS = 64
+
+
+def athlete_distance_percentiles(fact: DataFrame, buckets: int = RANK_BUCKETS) -> DataFrame:
+    """Percent rank of each athlete's monthly run distance among that month's runners.
+
+    Exact, without ranking a whole month in one task: approximate quantiles
+    give each month ``buckets`` value ranges; an athlete's count of smaller
+    distances is the count in lower ranges (a running sum over at most
+    ``buckets`` rows) plus its rank within its own range.  Equal distances
+    always share a range, so they share a rank.
+    """
     zero = F.lit(0).cast("decimal(20,8)")
     per = (_dated(fact).where(_is_run())
            .groupBy(month_start("activity_date").alias("month_start_date"), "athlete_id")
            .agg(F.sum(F.coalesce(exact("distance_km"), zero)).alias("km")))
-    month = Window.partitionBy("month_start_date")
-    smaller = F.rank().over(month.orderBy("km")) - 1
-    n = F.count(F.lit(1)).over(month)
-    pr = F.when(n <= 1, F.lit(0.0)).otherwise(r2(ratio(smaller * 100, n - 1)))
-    return per.select("month_start_date", "athlete_id", r2(F.col("km")).alias("run_distance_km"),
-                      pr.alias("percent_rank"))
+    probs = [i / buckets for i in range(1, buckets)]
+    edges = per.groupBy("month_start_date").agg(
+        F.percentile_approx("km", probs, 10000).alias("edges"), F.count(F.lit(1)).alias("n"))
+    j = per.join(F.broadcast(edges), "month_start_date")
+    j = j.withColumn("bucket", F.size(F.filter("edges", lambda e: e < F.col("km"))))
+    counts = j.groupBy("month_start_date", "bucket").agg(F.count(F.lit(1)).alias("cnt"))
+    counts = counts.withColumn("below", F.coalesce(F.sum("cnt").over(
+        Window.partitionBy("month_start_date").orderBy("bucket")
+        .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    j = j.join(counts.select("month_start_date", "bucket", "below"), ["month_start_date", "bucket"])
+    within = F.rank().over(Window.partitionBy("month_start_date", "bucket").orderBy("km")) - 1
+    smaller = F.col("below") + within
+    pr = F.when(F.col("n") <= 1, F.lit(0.0)).otherwise(r2(ratio(smaller * 100, F.col("n") - 1)))
+    return j.select("month_start_date", "athlete_id", r2(F.col("km")).alias("run_distance_km"),
+                    pr.alias("percent_rank"))
 
 
 # ---------------------------------------------------------------- sampling

@@ -15,6 +15,9 @@ from pyspark.sql import types as T
 
 from paceline.schemas import API_FIELDS, API_OBJECT_SCHEMA, API_READ_KEYS
 
+#: Characters JSON treats as white space around a value.
+WHITE_SPACE = " \t\r\n"
+
 #: File statuses.
 OK, EMPTY, MALFORMED = "ok", "empty", "malformed"
 
@@ -25,8 +28,14 @@ def distinct_files(batches: DataFrame) -> DataFrame:
 
 
 def _element_count() -> Column:
-    """Elements of the outermost JSON array; NULL for anything that is not an array."""
-    return F.json_array_length(F.trim(F.col("body"))).cast("long")
+    """Elements of the outermost JSON array; NULL for anything that is not an array.
+
+    Spark's JSON functions stop reading at the end of the first value, so a
+    body must also end with the closing bracket: text after the array (or a
+    write cut off inside it) makes the file malformed.
+    """
+    body = F.trim(F.col("body"), F.lit(WHITE_SPACE))
+    return F.when(body.endswith("]"), F.json_array_length(body)).cast("long")
 
 
 def api_file_validation(batches: DataFrame) -> DataFrame:

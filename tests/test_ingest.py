@@ -34,9 +34,11 @@ def test_file_validation(spark):
         ("f2", 1, "2025-01-02 00:00:00", " [] \n"),
         ("f3", 1, "2025-01-03 00:00:00", '[{"id": 1, "na'),
         ("f4", 1, "2025-01-04 00:00:00", '{"message": "Rate Limit Exceeded"}'),
+        ("f5", 1, "2025-01-05 00:00:00", '[{"id": 1}] trailing text'),
     ])
     got = {r.file_name: (r.status, r.element_count) for r in api.api_file_validation(df).collect()}
-    assert got == {"f1": ("ok", 2), "f2": ("empty", 0), "f3": ("malformed", None), "f4": ("malformed", None)}
+    assert got == {"f1": ("ok", 2), "f2": ("empty", 0), "f3": ("malformed", None), "f4": ("malformed", None),
+                   "f5": ("malformed", None)}
 
 
 def test_activity_rows_types_and_positions(spark):

@@ -247,3 +247,21 @@ def test_personal_records_ties_to_earliest(spark):
     got = {r.record: (r.value, r.activity_id) for r in trends.personal_records(f).collect()}
     assert got["longest_run"] == (10.0, 4) and got["fastest_5k"] == (5.0, 4)
     assert got["fastest_10k"] == (5.0, 4) and "fastest_half" not in got
+
+
+def test_percent_rank_matches_brute_force(spark):
+    rnd = random.Random(11)
+    rows = []
+    for athlete in range(1, 400):
+        km = float(rnd.choice([5, 10, 10, 12.5, rnd.randrange(1, 60)]))
+        rows.append(raw_row(athlete, "Jan 5, 2024, 7:03:09 AM", "Run", km, 1500.0, athlete_id=athlete))
+    rows.append(raw_row(999, "Feb 5, 2024, 7:03:09 AM", "Run", 3.0, 900.0, athlete_id=1))
+    f = warehouse.activity_fact(staging.stage_activities(raw_frame(spark, rows)))
+    got = {(r.month_start_date.month, r.athlete_id): r.percent_rank
+           for r in trends.athlete_distance_percentiles(f, buckets=8).collect()}
+    jan = {r["athlete_id"]: r["distance_km"] for r in rows if r["activity_id"] != 999}
+    n = len(jan)
+    for a, km in jan.items():
+        smaller = sum(1 for v in jan.values() if v < km)
+        assert got[(1, a)] == round(100 * smaller / (n - 1) + 1e-9, 2)
+    assert got[(2, 1)] == 0.0
