@@ -17,11 +17,11 @@ from paceline.plans import build, loads
 from paceline.session import run_folder
 from paceline.sources import api, export_csv
 from paceline.sources.raw_store import RawStore
-from paceline.sources.tables import read_api_batches, read_exports, read_raw, table_path
+from paceline.sources.tables import read_api_batches, read_exports, read_raw, spread, table_path
 
 
 def raw_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_raw(spark, table_path(data_dir, "raw_activities"))
+    return spread(read_raw(spark, table_path(data_dir, "raw_activities")))
 
 
 def staged(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,7 +156,11 @@ def activity_type_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- loads
 
 def _batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_api_batches(spark, table_path(data_dir, "api_batches"))
+    return spread(read_api_batches(spark, table_path(data_dir, "api_batches")))
+
+
+def _exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_exports(spark, table_path(data_dir, "export_csvs")))
 
 
 def _store(spark: SparkSession, data_dir: str, run: str) -> RawStore:
@@ -219,13 +223,13 @@ def activities_after_mark(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_csv_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = export_csv.export_csv_rows(read_exports(spark, table_path(data_dir, "export_csvs")))
+    rows = export_csv.export_csv_rows(_exports(spark, data_dir))
     return rows.drop("exported_at")
 
 
 def export_bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
     run = run_folder(spark, "export_bulk_load")
-    exports = read_exports(spark, table_path(data_dir, "export_csvs"))
+    exports = _exports(spark, data_dir)
     result = loads.load_exports(spark, exports, _store(spark, data_dir, run), run)
     return read_raw(spark, result.appended)
 
@@ -377,8 +381,8 @@ SAMPLE_SEED = 20240105
 def stratified_activity_sample(spark: SparkSession, data_dir: str, seed: int = SAMPLE_SEED) -> DataFrame:
     """One percent of every activity type, drawn by a seeded hash of each raw row's
     storage position (file and row index), so repeated rows are distinct draws."""
-    raw = raw_table(spark, data_dir).select(
-        "*", F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("row_key"))
+    raw = spread(read_raw(spark, table_path(data_dir, "raw_activities")).select(
+        "*", F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("row_key")))
     f = warehouse.activity_fact(staging.stage_activities(raw), keep=["row_key"])
     return trends.stratified_sample(f, "row_key", seed).select(
         "activity_id", "athlete_id", "activity_type", "activity_date", "distance_km",
@@ -414,7 +418,7 @@ def report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     run = run_folder(spark, "report_refresh")
     store = _store(spark, data_dir, run)
     loads.load_api_batches(spark, _batches(spark, data_dir), store, f"{run}/api_load")
-    loads.load_exports(spark, read_exports(spark, table_path(data_dir, "export_csvs")), store,
+    loads.load_exports(spark, _exports(spark, data_dir), store,
                        f"{run}/export_load")
     result = build.build_warehouse(spark, store.read(), f"{run}/warehouse")
     return build.refresh_reports(spark, warehouse.read_fact(spark, result.fact_location), run)
