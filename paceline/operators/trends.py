@@ -120,17 +120,17 @@ def activity_rollup(fact: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- cohorts and activity
 
-def _latest(fact: DataFrame, name: str, expr: Column) -> DataFrame:
-    """One-row table holding a scalar over the whole fact (safe to broadcast)."""
-    return F.broadcast(_dated(fact).agg(expr.alias(name)))
+def _scalar(fact: DataFrame, expr: Column) -> Column:
+    """A scalar over the whole dated fact, as a subquery Spark evaluates once
+    (a partial aggregate per task, then one value) and inlines as a constant."""
+    return _dated(fact).agg(expr).scalar()
 
 
 def inactive_athletes(fact: DataFrame, days: int = 60) -> DataFrame:
     """Athletes whose last activity is more than ``days`` older than anyone's latest."""
     last = _dated(fact).groupBy("athlete_id").agg(F.max("activity_date").alias("last_activity_date"))
-    ref = _latest(fact, "reference_date", F.max("activity_date"))
-    j = last.crossJoin(ref).withColumn(
-        "days_inactive", F.datediff("reference_date", "last_activity_date"))
+    reference_date = _scalar(fact, F.max("activity_date"))
+    j = last.withColumn("days_inactive", F.datediff(reference_date, F.col("last_activity_date")))
     return j.where(F.col("days_inactive") > days).select(
         "athlete_id", "last_activity_date", "days_inactive")
 
@@ -143,10 +143,10 @@ def cohort_retention(fact: DataFrame) -> DataFrame:
     k = F.months_between("month", "cohort_month").cast("int")
     counts = (active.join(cohorts, "athlete_id").groupBy("cohort_month", k.alias("months_since"))
               .agg(F.count(F.lit(1)).alias("active_athletes")))
-    latest = _latest(fact, "latest_month", F.max(month_start("activity_date")))
-    grid = sizes.crossJoin(latest).select(
+    latest_month = _scalar(fact, F.max(month_start("activity_date")))
+    grid = sizes.select(
         "cohort_month", "cohort_size",
-        F.explode(F.sequence(F.lit(0), F.months_between("latest_month", "cohort_month").cast("int")))
+        F.explode(F.sequence(F.lit(0), F.months_between(latest_month, F.col("cohort_month")).cast("int")))
         .alias("months_since"))
     j = grid.join(counts, ["cohort_month", "months_since"], "left")
     act = F.coalesce(F.col("active_athletes"), F.lit(0)).cast("long")
@@ -410,26 +410,34 @@ def athlete_distance_percentiles(fact: DataFrame, buckets: int = RANK_BUCKETS) -
     Exact, without ranking a whole month in one task: approximate quantiles
     give each month ``buckets`` value ranges; an athlete's count of smaller
     distances is the count in lower ranges (a running sum over at most
-    ``buckets`` rows) plus its rank within its own range.  Equal distances
-    always share a range, so they share a rank.
+    ``buckets`` rows per month) plus the count of smaller distances in its
+    own range.  Within a range only distinct distances are ordered, so a
+    distance shared by many athletes is one row of that sort, not many.
     """
     zero = F.lit(0).cast("decimal(20,8)")
     per = (_dated(fact).where(_is_run())
            .groupBy(month_start("activity_date").alias("month_start_date"), "athlete_id")
            .agg(F.sum(F.coalesce(exact("distance_km"), zero)).alias("km")))
     probs = [i / buckets for i in range(1, buckets)]
+    # One row per month with buckets - 1 edges: bounded by the calendar, not the data.
     edges = per.groupBy("month_start_date").agg(
         F.percentile_approx("km", probs, 10000).alias("edges"), F.count(F.lit(1)).alias("n"))
     j = per.join(F.broadcast(edges), "month_start_date")
     j = j.withColumn("bucket", F.size(F.filter("edges", lambda e: e < F.col("km"))))
-    counts = j.groupBy("month_start_date", "bucket").agg(F.count(F.lit(1)).alias("cnt"))
+    values = j.groupBy("month_start_date", "bucket", "km").agg(F.count(F.lit(1)).alias("cnt"))
+    values = values.withColumn("smaller_in_bucket", F.coalesce(F.sum("cnt").over(
+        Window.partitionBy("month_start_date", "bucket").orderBy("km")
+        .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    counts = values.groupBy("month_start_date", "bucket").agg(F.sum("cnt").alias("cnt"))
     counts = counts.withColumn("below", F.coalesce(F.sum("cnt").over(
         Window.partitionBy("month_start_date").orderBy("bucket")
         .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    j = j.join(counts.select("month_start_date", "bucket", "below"), ["month_start_date", "bucket"])
-    within = F.rank().over(Window.partitionBy("month_start_date", "bucket").orderBy("km")) - 1
-    smaller = F.col("below") + within
-    pr = F.when(F.col("n") <= 1, F.lit(0.0)).otherwise(r2(ratio(smaller * 100, F.col("n") - 1)))
+    ranks = values.join(counts.select("month_start_date", "bucket", "below"),
+                        ["month_start_date", "bucket"])
+    ranks = ranks.select("month_start_date", "bucket", "km",
+                         (F.col("below") + F.col("smaller_in_bucket")).alias("smaller"))
+    j = j.join(ranks, ["month_start_date", "bucket", "km"])
+    pr = F.when(F.col("n") <= 1, F.lit(0.0)).otherwise(r2(ratio(F.col("smaller") * 100, F.col("n") - 1)))
     return j.select("month_start_date", "athlete_id", r2(F.col("km")).alias("run_distance_km"),
                     pr.alias("percent_rank"))
 

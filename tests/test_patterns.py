@@ -265,3 +265,51 @@ def test_percent_rank_matches_brute_force(spark):
         smaller = sum(1 for v in jan.values() if v < km)
         assert got[(1, a)] == round(100 * smaller / (n - 1) + 1e-9, 2)
     assert got[(2, 1)] == 0.0
+
+
+def _random_dated_fact(spark, seed, athletes=30, rows_per=6):
+    rnd = random.Random(seed)
+    rows, dates = [], {}
+    rid = 1
+    for athlete in range(1, athletes + 1):
+        for _ in range(rnd.randint(1, rows_per)):
+            day = datetime(2023, 1, 1) + timedelta(days=rnd.randrange(0, 500))
+            rows.append(raw_row(rid, text(day.replace(hour=7)), "Run", 5.0, 1500.0, athlete_id=athlete))
+            dates.setdefault(athlete, []).append(day.date())
+            rid += 1
+    # An undated row, which neither query counts.
+    rows.append(raw_row(rid, None, "Run", 5.0, 1500.0, athlete_id=athletes + 1))
+    return warehouse.activity_fact(staging.stage_activities(raw_frame(spark, rows))), dates
+
+
+def test_inactive_athletes_matches_brute_force(spark):
+    f, dates = _random_dated_fact(spark, 5)
+    reference = max(max(d) for d in dates.values())
+    want = {a: (max(d), (reference - max(d)).days) for a, d in dates.items()
+            if (reference - max(d)).days > 60}
+    got = {r.athlete_id: (r.last_activity_date, r.days_inactive)
+           for r in trends.inactive_athletes(f).collect()}
+    assert got == want and want
+
+
+def test_cohort_retention_matches_brute_force(spark):
+    f, dates = _random_dated_fact(spark, 9)
+    def month(d):
+        return d.year, d.month
+
+    def index(m):
+        return m[0] * 12 + m[1]
+
+    active = {a: {month(x) for x in d} for a, d in dates.items()}
+    cohort = {a: min(ms, key=index) for a, ms in active.items()}
+    latest = max((m for ms in active.values() for m in ms), key=index)
+    want = {}
+    for c in set(cohort.values()):
+        members = [a for a in cohort if cohort[a] == c]
+        for k in range(index(latest) - index(c) + 1):
+            hit = sum(1 for a in members if any(index(m) == index(c) + k for m in active[a]))
+            want[(c, k)] = (len(members), hit, round(100 * hit / len(members) + 1e-9, 2))
+    got = {((r.cohort_month.year, r.cohort_month.month), r.months_since):
+           (r.cohort_size, r.active_athletes, r.retention_pct)
+           for r in trends.cohort_retention(f).collect()}
+    assert got == want
