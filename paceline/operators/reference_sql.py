@@ -40,6 +40,7 @@ stg AS (
          CAST(calories AS DECIMAL(20,8)) AS cal,
          CAST(round_even(relative_effort, 0) AS BIGINT) AS effort,
          CAST(average_heart_rate AS DECIMAL(20,8)) AS hr,
+         commute AS is_commute,
          activity_type = 'Run' AS is_run,
          activity_type = 'Walk' AS is_walk,
          activity_type IN ('Weight Training', 'Workout') AS is_strength,
@@ -190,6 +191,93 @@ SELECT activity_type, CAST(floor(distance_km) AS INTEGER) AS bin_start_km, count
 FROM raw_activities WHERE distance_km > 0 GROUP BY ALL
 """
 
+KPIS_BY_ACTIVITY_TYPE = f"""
+WITH {STAGED},
+pos AS (SELECT * FROM stg WHERE distance_km > 0),
+types AS (SELECT DISTINCT athlete_id, activity_type FROM pos),
+agg AS (SELECT athlete_id, activity_type, count(*) AS n, sum(km) AS km, sum(secs) AS secs,
+               sum(gain) AS gain, sum(cal) AS cal, max(km) AS longest
+        FROM pos WHERE activity_type IS NOT NULL GROUP BY ALL)
+SELECT t.athlete_id, t.activity_type, coalesce(a.n, 0) AS activity_count,
+       coalesce(CAST(round(a.km, 2) AS DOUBLE), 0) AS total_distance_km,
+       coalesce(CAST(round(a.gain, 0) AS DOUBLE), 0) AS total_elevation_gain_m,
+       coalesce({r2_ratio('a.secs', '3600')}, 0) AS total_moving_time_hours,
+       coalesce(CAST(round(a.cal, 0) AS DOUBLE), 0) AS total_calories,
+       {r2_ratio('a.secs', '60 * a.km')} AS avg_pace_min_per_km,
+       CAST(round(a.longest, 2) AS DOUBLE) AS longest_activity_km
+FROM types t LEFT JOIN agg a ON t.athlete_id = a.athlete_id AND t.activity_type = a.activity_type
+"""
+
+SHOE_USAGE = f"""
+WITH {STAGED}
+SELECT athlete_id, coalesce(activity_gear, 'Unknown') AS activity_gear, count(*) AS run_count,
+       min(d) AS first_run_date, max(d) AS latest_run_date,
+       CAST(round(sum(km), 2) AS DOUBLE) AS total_distance_km,
+       CAST(round(sum(gain), 2) AS DOUBLE) AS total_elevation_gain_m,
+       {r2_ratio('sum(secs)', '3600')} AS total_moving_time_hours,
+       {r2_ratio('sum(CAST(pace AS DECIMAL(20,8)))', 'count(pace)')} AS avg_pace_min_per_km,
+       {r0_ratio('sum(hr)', 'count(hr)')} AS avg_heart_rate,
+       CAST(round(max(km), 2) AS DOUBLE) AS longest_run_km
+FROM stg WHERE is_run GROUP BY athlete_id, coalesce(activity_gear, 'Unknown')
+"""
+
+START_TIME_PUNCHCARD = f"""
+WITH {STAGED}
+SELECT athlete_id, CAST(isodow(ts) AS INTEGER) AS day_of_week, CAST(hour(ts) AS INTEGER) AS hour,
+       count(*) AS activity_count, {r2_ratio('sum(secs)', '3600')} AS total_moving_time_hours
+FROM stg WHERE ts IS NOT NULL GROUP BY ALL
+"""
+
+COMMUTE_SUMMARY = f"""
+WITH {STAGED}
+SELECT athlete_id, CAST(date_trunc('month', d) AS DATE) AS month_start_date, count(*) AS activity_count,
+       count(*) FILTER (WHERE is_commute) AS commute_count,
+       CAST(round(coalesce(sum(km) FILTER (WHERE is_commute), 0), 2) AS DOUBLE) AS commute_distance_km,
+       {r2_ratio('100 * count(*) FILTER (WHERE is_commute)', 'count(*)')} AS commute_share_pct
+FROM stg WHERE d IS NOT NULL GROUP BY ALL
+"""
+
+MONTHLY_ACTIVE_ATHLETES = f"""
+WITH {STAGED}
+SELECT CAST(date_trunc('month', d) AS DATE) AS month_start_date,
+       count(DISTINCT athlete_id) AS active_athletes, count(*) AS activity_count,
+       count(DISTINCT athlete_id) FILTER (WHERE is_run) AS runners
+FROM stg WHERE d IS NOT NULL GROUP BY 1
+"""
+
+WEEKLY_RUN_STREAKS = f"""
+WITH {STAGED},
+weeks AS (SELECT DISTINCT athlete_id, CAST(date_trunc('week', d) AS DATE) AS w
+          FROM stg WHERE is_run AND d IS NOT NULL),
+isl AS (SELECT *, w - 7 * CAST(row_number() OVER (PARTITION BY athlete_id ORDER BY w) AS INTEGER) AS g
+        FROM weeks)
+SELECT athlete_id, min(w) AS first_week, max(w) AS last_week, CAST(count(*) AS INTEGER) AS weeks
+FROM isl GROUP BY athlete_id, g
+"""
+
+BEST_WEEKS = f"""
+WITH {STAGED},
+wk AS (SELECT athlete_id, CAST(date_trunc('week', d) AS DATE) AS week_start_date,
+              sum(coalesce(km, 0)) AS km, count(*) AS n
+       FROM stg WHERE is_run AND d IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY athlete_id ORDER BY km DESC, week_start_date) AS rk FROM wk)
+SELECT athlete_id, CAST(rk AS INTEGER) AS rank, week_start_date,
+       CAST(round(km, 2) AS DOUBLE) AS total_distance_km, n AS run_count
+FROM r WHERE rk <= 3
+"""
+
+MONTHLY_DISTANCE_LEADERBOARD = f"""
+WITH {STAGED},
+per AS (SELECT CAST(date_trunc('month', d) AS DATE) AS month_start_date, athlete_id, sum(km) AS km,
+               count(*) AS n
+        FROM stg WHERE is_run AND d IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY month_start_date ORDER BY km DESC, athlete_id) AS rk
+      FROM per WHERE km > 0)
+SELECT month_start_date, CAST(rk AS INTEGER) AS rank, athlete_id,
+       CAST(round(km, 2) AS DOUBLE) AS run_distance_km, n AS run_count
+FROM r WHERE rk <= 10
+"""
+
 #: Query name -> reference SQL.
 REFERENCE_SQL = {
     "run_kpis": RUN_KPIS,
@@ -200,4 +288,12 @@ REFERENCE_SQL = {
     "api_file_validation": API_FILE_VALIDATION,
     "activity_streaks": ACTIVITY_STREAKS,
     "distance_histogram": DISTANCE_HISTOGRAM,
+    "kpis_by_activity_type": KPIS_BY_ACTIVITY_TYPE,
+    "shoe_usage": SHOE_USAGE,
+    "start_time_punchcard": START_TIME_PUNCHCARD,
+    "commute_summary": COMMUTE_SUMMARY,
+    "monthly_active_athletes": MONTHLY_ACTIVE_ATHLETES,
+    "weekly_run_streaks": WEEKLY_RUN_STREAKS,
+    "best_weeks": BEST_WEEKS,
+    "monthly_distance_leaderboard": MONTHLY_DISTANCE_LEADERBOARD,
 }
