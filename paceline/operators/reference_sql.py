@@ -278,6 +278,112 @@ SELECT month_start_date, CAST(rk AS INTEGER) AS rank, athlete_id,
 FROM r WHERE rk <= 10
 """
 
+MONTHLY_KPIS = f"""
+WITH {STAGED}
+SELECT athlete_id, CAST(year(d) AS INTEGER) AS activity_year,
+       CAST(date_trunc('month', d) AS DATE) AS month_start_date, activity_type,
+       count(*) AS activity_count, CAST(round(sum(km), 2) AS DOUBLE) AS total_distance_km,
+       CAST(round(sum(gain), 0) AS DOUBLE) AS total_elevation_gain_m,
+       {r2_ratio('sum(secs)', '3600')} AS total_moving_time_hours,
+       CAST(round(sum(cal), 0) AS DOUBLE) AS total_calories,
+       {r2_ratio('sum(secs)', '60 * sum(km)')} AS avg_pace_min_per_km,
+       CAST(round(max(km), 2) AS DOUBLE) AS longest_activity_km
+FROM stg WHERE distance_km > 0 GROUP BY ALL
+"""
+
+CLUB_RUN_KPIS = f"""
+WITH {STAGED}, runs AS (SELECT * FROM stg WHERE is_run)
+SELECT count(*) AS total_runs, CAST(round(sum(km), 2) AS DOUBLE) AS total_distance_km,
+       CAST(round(sum(gain), 0) AS DOUBLE) AS total_elevation_gain_m,
+       {r2_ratio('sum(secs)', '3600')} AS total_moving_time_hours,
+       CAST(round(sum(cal), 0) AS DOUBLE) AS total_calories,
+       {r2_ratio('sum(secs)', '60 * sum(km)')} AS avg_pace_min_per_km,
+       CAST(round(max(km), 2) AS DOUBLE) AS longest_run_km
+FROM runs
+"""
+
+ACTIVITY_MIX = f"""
+WITH {STAGED}
+SELECT athlete_id, CAST(strftime(date_trunc('month', d), '%Y%m%d') AS INTEGER) AS month_start_date_key,
+       CAST(date_trunc('month', d) AS DATE) AS month_start_date, activity_type,
+       count(*) AS activity_count, CAST(round(sum(km), 2) AS DOUBLE) AS total_distance_km,
+       {r2_ratio('sum(secs)', '3600')} AS total_moving_time_hours,
+       CAST(round(sum(cal), 0) AS DOUBLE) AS total_calories
+FROM stg GROUP BY ALL
+"""
+
+#: Each athlete's calendar: first to last dated activity.
+BOUNDS = "bounds AS (SELECT athlete_id, min(d) AS lo, max(d) AS hi FROM stg WHERE d IS NOT NULL GROUP BY athlete_id)"
+
+YEAR_TO_DATE_DISTANCE = f"""
+WITH {STAGED}, {BOUNDS},
+days AS (SELECT athlete_id, CAST(t.day AS DATE) AS date_day
+         FROM bounds, generate_series(CAST(lo AS TIMESTAMP), CAST(hi AS TIMESTAMP), INTERVAL 1 DAY) AS t(day)),
+daily AS (SELECT athlete_id, d AS date_day, sum(coalesce(km, 0)) AS km, count(*) AS n
+          FROM stg WHERE is_run AND d IS NOT NULL GROUP BY ALL),
+j AS (SELECT athlete_id, date_day, coalesce(daily.km, 0) AS km, coalesce(daily.n, 0) AS n
+      FROM days LEFT JOIN daily USING (athlete_id, date_day))
+SELECT athlete_id, date_day, CAST(year(date_day) AS INTEGER) AS year,
+       CAST(round(sum(km) OVER w, 2) AS DOUBLE) AS ytd_run_distance_km,
+       CAST(sum(n) OVER w AS BIGINT) AS ytd_run_count
+FROM j WINDOW w AS (PARTITION BY athlete_id, year(date_day) ORDER BY date_day ROWS UNBOUNDED PRECEDING)
+"""
+
+YEAR_OVER_YEAR_MONTHLY = f"""
+WITH {STAGED}, {BOUNDS},
+months AS (SELECT athlete_id, CAST(t.m AS DATE) AS m
+           FROM bounds, generate_series(CAST(date_trunc('month', lo) AS TIMESTAMP),
+                                        CAST(date_trunc('month', hi) AS TIMESTAMP), INTERVAL 1 MONTH) AS t(m)),
+mr AS (SELECT athlete_id, CAST(date_trunc('month', d) AS DATE) AS m, sum(km) AS km, count(*) AS n
+       FROM stg WHERE is_run AND d IS NOT NULL GROUP BY ALL),
+j AS (SELECT athlete_id, m, coalesce(mr.km, 0) AS km, coalesce(mr.n, 0) AS n
+      FROM months LEFT JOIN mr USING (athlete_id, m))
+SELECT a.athlete_id, CAST(year(a.m) AS INTEGER) AS activity_year,
+       CAST(month(a.m) AS INTEGER) AS activity_month_number, a.n AS run_count,
+       CAST(round(a.km, 2) AS DOUBLE) AS run_distance_km,
+       CAST(round(p.km, 2) AS DOUBLE) AS prior_year_run_distance_km,
+       CASE WHEN p.km > 0 THEN sign(a.km - p.km) * {r2_ratio('100 * abs(a.km - p.km)', 'p.km')} END AS change_pct
+FROM j a LEFT JOIN j p ON a.athlete_id = p.athlete_id AND p.m = CAST(a.m - INTERVAL 12 MONTH AS DATE)
+"""
+
+PERSONAL_RECORDS = f"""
+WITH {STAGED},
+runs AS (SELECT * FROM stg WHERE is_run),
+cand AS (
+  SELECT athlete_id, 'longest_run' AS record, distance_km AS value, -1 AS dir, activity_id, d, ts FROM runs
+  UNION ALL SELECT athlete_id, 'biggest_climb', CAST(gain AS DOUBLE), -1, activity_id, d, ts FROM runs
+  UNION ALL SELECT athlete_id, 'fastest_5k', pace, 1, activity_id, d, ts FROM runs WHERE distance_km >= 5
+  UNION ALL SELECT athlete_id, 'fastest_10k', pace, 1, activity_id, d, ts FROM runs WHERE distance_km >= 10
+  UNION ALL SELECT athlete_id, 'fastest_half', pace, 1, activity_id, d, ts FROM runs WHERE distance_km >= 21.0975
+  UNION ALL SELECT athlete_id, 'fastest_marathon', pace, 1, activity_id, d, ts FROM runs WHERE distance_km >= 42.195),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY athlete_id, record
+                                        ORDER BY dir * value, ts NULLS FIRST, activity_id NULLS FIRST) AS rk
+           FROM cand WHERE value IS NOT NULL)
+SELECT athlete_id, record, value, activity_id, d AS activity_date FROM ranked WHERE rk = 1
+"""
+
+INACTIVE_ATHLETES = f"""
+WITH {STAGED},
+last AS (SELECT athlete_id, max(d) AS last_activity_date FROM stg WHERE d IS NOT NULL GROUP BY athlete_id),
+ref AS (SELECT max(d) AS reference_date FROM stg)
+SELECT athlete_id, last_activity_date, CAST(reference_date - last_activity_date AS INTEGER) AS days_inactive
+FROM last, ref WHERE reference_date - last_activity_date > 60
+"""
+
+COHORT_RETENTION = f"""
+WITH {STAGED},
+active AS (SELECT DISTINCT athlete_id, CAST(date_trunc('month', d) AS DATE) AS m FROM stg WHERE d IS NOT NULL),
+cohorts AS (SELECT athlete_id, min(m) AS c FROM active GROUP BY athlete_id),
+sizes AS (SELECT c, count(*) AS size FROM cohorts GROUP BY c),
+latest AS (SELECT max(m) AS lm FROM active),
+grid AS (SELECT c, size, t.k FROM sizes, latest, range(0, datediff('month', c, lm) + 1) AS t(k)),
+hits AS (SELECT co.c, datediff('month', co.c, a.m) AS k, count(*) AS n
+         FROM active a JOIN cohorts co USING (athlete_id) GROUP BY ALL)
+SELECT grid.c AS cohort_month, CAST(grid.k AS INTEGER) AS months_since, size AS cohort_size,
+       coalesce(n, 0) AS active_athletes, {r2_ratio('100 * coalesce(n, 0)', 'size')} AS retention_pct
+FROM grid LEFT JOIN hits ON grid.c = hits.c AND grid.k = hits.k
+"""
+
 #: Query name -> reference SQL.
 REFERENCE_SQL = {
     "run_kpis": RUN_KPIS,
@@ -296,4 +402,12 @@ REFERENCE_SQL = {
     "weekly_run_streaks": WEEKLY_RUN_STREAKS,
     "best_weeks": BEST_WEEKS,
     "monthly_distance_leaderboard": MONTHLY_DISTANCE_LEADERBOARD,
+    "monthly_kpis": MONTHLY_KPIS,
+    "club_run_kpis": CLUB_RUN_KPIS,
+    "activity_mix": ACTIVITY_MIX,
+    "year_to_date_distance": YEAR_TO_DATE_DISTANCE,
+    "year_over_year_monthly": YEAR_OVER_YEAR_MONTHLY,
+    "personal_records": PERSONAL_RECORDS,
+    "inactive_athletes": INACTIVE_ATHLETES,
+    "cohort_retention": COHORT_RETENTION,
 }
