@@ -384,6 +384,71 @@ SELECT grid.c AS cohort_month, CAST(grid.k AS INTEGER) AS months_since, size AS
 FROM grid LEFT JOIN hits ON grid.c = hits.c AND grid.k = hits.k
 """
 
+#: The athlete's types: distinct activity_type values (NULL included) on rows with distance.
+POSITIVE_TYPES = """pos AS (SELECT * FROM stg WHERE distance_km > 0),
+types AS (SELECT DISTINCT athlete_id, activity_type FROM pos)"""
+
+WEEKLY_ACTIVITY = f"""
+WITH {STAGED}, {BOUNDS}, {POSITIVE_TYPES},
+weeks AS (SELECT athlete_id, CAST(t.w AS DATE) AS week_start_date
+          FROM bounds, generate_series(CAST(date_trunc('week', lo) AS TIMESTAMP),
+                                       CAST(date_trunc('week', hi) AS TIMESTAMP), INTERVAL 7 DAY) AS t(w)),
+agg AS (SELECT athlete_id, CAST(date_trunc('week', d) AS DATE) AS week_start_date, activity_type,
+               count(*) AS n, sum(km) AS km, sum(gain) AS gain, sum(secs) AS secs, sum(cal) AS cal
+        FROM pos WHERE d IS NOT NULL GROUP BY ALL),
+grid AS (SELECT w.athlete_id, w.week_start_date, t.activity_type FROM weeks w JOIN types t USING (athlete_id))
+SELECT g.athlete_id, CAST(strftime(g.week_start_date, '%Y%m%d') AS INTEGER) AS week_start_date_key,
+       g.week_start_date, CAST(g.week_start_date + INTERVAL 6 DAY AS DATE) AS week_end_date, g.activity_type,
+       coalesce(a.n, 0) AS activity_count,
+       coalesce(CAST(round(a.km, 2) AS DOUBLE), 0) AS total_distance_km,
+       coalesce(CAST(round(a.gain, 2) AS DOUBLE), 0) AS total_elevation_gain_m,
+       coalesce({r2_ratio('a.secs', '3600')}, 0) AS total_moving_time_hours,
+       coalesce(CAST(round(a.cal, 0) AS DOUBLE), 0) AS total_calories,
+       {r2_ratio('a.secs', '60 * a.km')} AS avg_pace_min_per_km
+FROM grid g LEFT JOIN agg a ON g.athlete_id = a.athlete_id AND g.week_start_date = a.week_start_date
+                            AND g.activity_type = a.activity_type
+"""
+
+MONTHLY_ACTIVITY = f"""
+WITH {STAGED}, {BOUNDS}, {POSITIVE_TYPES},
+months AS (SELECT athlete_id, CAST(t.m AS DATE) AS month_start_date
+           FROM bounds, generate_series(CAST(date_trunc('month', lo) AS TIMESTAMP),
+                                        CAST(date_trunc('month', hi) AS TIMESTAMP), INTERVAL 1 MONTH) AS t(m)),
+agg AS (SELECT athlete_id, CAST(date_trunc('month', d) AS DATE) AS month_start_date, activity_type,
+               count(*) AS n, sum(km) AS km, sum(gain) AS gain, sum(secs) AS secs, sum(cal) AS cal,
+               sum(coalesce(effort, 0)) AS eff
+        FROM pos WHERE d IS NOT NULL GROUP BY ALL),
+grid AS (SELECT m.athlete_id, m.month_start_date, t.activity_type FROM months m JOIN types t USING (athlete_id))
+SELECT g.athlete_id, CAST(strftime(g.month_start_date, '%Y%m%d') AS INTEGER) AS month_start_date_key,
+       g.month_start_date, CAST(last_day(g.month_start_date) AS DATE) AS month_end_date, g.activity_type,
+       coalesce(a.n, 0) AS activity_count,
+       coalesce(CAST(round(a.km, 2) AS DOUBLE), 0) AS total_distance_km,
+       coalesce(CAST(round(a.gain, 2) AS DOUBLE), 0) AS total_elevation_gain_m,
+       coalesce({r2_ratio('a.secs', '3600')}, 0) AS total_moving_time_hours,
+       coalesce(CAST(round(a.cal, 0) AS DOUBLE), 0) AS total_calories,
+       CAST(coalesce(a.eff, 0) AS BIGINT) AS total_relative_effort,
+       {r2_ratio('a.secs', '60 * a.km')} AS avg_pace_min_per_km
+FROM grid g LEFT JOIN agg a ON g.athlete_id = a.athlete_id AND g.month_start_date = a.month_start_date
+                            AND g.activity_type = a.activity_type
+"""
+
+NULL_REQUIRED_FIELDS = f"""
+WITH {STAGED}
+SELECT activity_id, athlete_id, 'activity_id' AS column_name FROM stg WHERE activity_id IS NULL
+UNION ALL SELECT activity_id, athlete_id, 'activity_datetime' FROM stg WHERE ts IS NULL
+UNION ALL SELECT activity_id, athlete_id, 'activity_date' FROM stg WHERE d IS NULL
+UNION ALL SELECT activity_id, athlete_id, 'activity_type' FROM stg WHERE activity_type IS NULL
+"""
+
+ACTIVITY_TYPE_SPELLINGS = r"""
+WITH t AS (SELECT activity_type, lower(regexp_replace(activity_type, '[\s_-]', '', 'g')) AS normalized_type,
+                  count(*) AS rows, count(DISTINCT athlete_id) AS athletes
+           FROM raw_activities WHERE activity_type IS NOT NULL GROUP BY activity_type)
+SELECT activity_type, normalized_type, rows, athletes,
+       count(*) OVER (PARTITION BY normalized_type) AS variants
+FROM t
+"""
+
 #: Query name -> reference SQL.
 REFERENCE_SQL = {
     "run_kpis": RUN_KPIS,
@@ -410,4 +475,8 @@ REFERENCE_SQL = {
     "personal_records": PERSONAL_RECORDS,
     "inactive_athletes": INACTIVE_ATHLETES,
     "cohort_retention": COHORT_RETENTION,
+    "weekly_activity": WEEKLY_ACTIVITY,
+    "monthly_activity": MONTHLY_ACTIVITY,
+    "null_required_fields": NULL_REQUIRED_FIELDS,
+    "activity_type_spellings": ACTIVITY_TYPE_SPELLINGS,
 }
