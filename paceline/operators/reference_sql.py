@@ -449,6 +449,83 @@ SELECT activity_type, normalized_type, rows, athletes,
 FROM t
 """
 
+#: Every calendar day of each athlete with its daily load (relative effort, NULL as 0).
+DAILY_LOADS = f"""{BOUNDS},
+days AS (SELECT athlete_id, CAST(t.day AS DATE) AS date_day
+         FROM bounds, generate_series(CAST(lo AS TIMESTAMP), CAST(hi AS TIMESTAMP), INTERVAL 1 DAY) AS t(day)),
+daily AS (SELECT athlete_id, d AS date_day, sum(coalesce(effort, 0)) AS load
+          FROM stg WHERE d IS NOT NULL GROUP BY ALL),
+loads AS (SELECT athlete_id, date_day, CAST(coalesce(daily.load, 0) AS BIGINT) AS daily_load
+          FROM days LEFT JOIN daily USING (athlete_id, date_day))"""
+
+ACUTE_CHRONIC_LOAD = f"""
+WITH {STAGED}, {DAILY_LOADS},
+w AS (SELECT *, sum(daily_load) OVER (PARTITION BY athlete_id ORDER BY date_day ROWS 6 PRECEDING) AS acute,
+             sum(daily_load) OVER (PARTITION BY athlete_id ORDER BY date_day ROWS 27 PRECEDING) AS c28
+      FROM loads)
+SELECT athlete_id, date_day, daily_load, CAST(acute AS BIGINT) AS acute_load,
+       CAST(c28 AS DOUBLE) / 4 AS chronic_load,
+       CASE WHEN c28 > 0 THEN {r2_ratio('4 * acute', 'c28')} END AS acwr
+FROM w
+"""
+
+TRAINING_MONOTONY_STRAIN = f"""
+WITH {STAGED}, {DAILY_LOADS},
+weeks AS (SELECT DISTINCT athlete_id, CAST(date_trunc('week', date_day) AS DATE) AS week_start_date FROM loads),
+grid AS (SELECT athlete_id, week_start_date, CAST(week_start_date + t.k * INTERVAL 1 DAY AS DATE) AS date_day
+         FROM weeks, range(0, 7) AS t(k)),
+week_days AS (SELECT g.athlete_id, g.week_start_date, coalesce(l.daily_load, 0) AS load
+              FROM grid g LEFT JOIN loads l USING (athlete_id, date_day)),
+s AS (SELECT athlete_id, week_start_date, sum(load) AS wl, avg(load) AS m, stddev_pop(load) AS sd
+      FROM week_days GROUP BY ALL)
+SELECT athlete_id, week_start_date, CAST(wl AS BIGINT) AS weekly_load,
+       CASE WHEN sd > 0 THEN m / sd END AS monotony, CASE WHEN sd > 0 THEN wl * (m / sd) END AS strain
+FROM s
+"""
+
+WEEKLY_RAMP_FLAGS = f"""
+WITH {STAGED}, {BOUNDS},
+weeks AS (SELECT athlete_id, CAST(t.w AS DATE) AS week_start_date
+          FROM bounds, generate_series(CAST(date_trunc('week', lo) AS TIMESTAMP),
+                                       CAST(date_trunc('week', hi) AS TIMESTAMP), INTERVAL 7 DAY) AS t(w)),
+runs AS (SELECT athlete_id, CAST(date_trunc('week', d) AS DATE) AS week_start_date, sum(km) AS km
+         FROM stg WHERE is_run AND d IS NOT NULL GROUP BY ALL),
+j AS (SELECT athlete_id, week_start_date, coalesce(runs.km, 0) AS km
+      FROM weeks LEFT JOIN runs USING (athlete_id, week_start_date)),
+w AS (SELECT *, sum(km) OVER p4 AS s4, count(*) OVER p4 AS n4 FROM j
+      WINDOW p4 AS (PARTITION BY athlete_id ORDER BY week_start_date ROWS BETWEEN 4 PRECEDING AND 1 PRECEDING)),
+r AS (SELECT athlete_id, week_start_date, CAST(round(km, 2) AS DOUBLE) AS total_distance_km,
+             CASE WHEN n4 > 0 THEN {r2_ratio('s4', 'n4')} END AS prior_4wk_mean_km,
+             CASE WHEN s4 > 0 THEN sign(km * n4 - s4) * {r2_ratio('100 * abs(km * n4 - s4)', 's4')} END AS ramp_pct
+      FROM w)
+SELECT *, coalesce(ramp_pct > 10, false) AS is_ramp_over_10pct FROM r
+"""
+
+PACE_TREND_SLOPE = f"""
+WITH {STAGED},
+runs AS (SELECT athlete_id, CAST(year(d) AS INTEGER) AS activity_year,
+                CAST(d - CAST(date_trunc('year', d) AS DATE) AS DOUBLE) AS x, pace AS y
+         FROM stg WHERE is_run AND pace IS NOT NULL AND d IS NOT NULL)
+SELECT athlete_id, activity_year, count(*) AS run_count,
+       CASE WHEN max(x) > min(x) THEN regr_slope(y, x) END AS slope,
+       CASE WHEN max(x) > min(x) THEN regr_intercept(y, x) END AS intercept
+FROM runs GROUP BY ALL
+"""
+
+RACE_TIME_PREDICTIONS = f"""
+WITH {STAGED},
+last AS (SELECT athlete_id, max(d) AS hi FROM stg WHERE d IS NOT NULL GROUP BY athlete_id),
+runs AS (SELECT s.* FROM stg s JOIN last USING (athlete_id)
+         WHERE is_run AND distance_km >= 3 AND d > hi - 365 AND d <= hi AND secs IS NOT NULL),
+targets AS (SELECT CAST(v AS DOUBLE) AS target_km FROM (VALUES (5.0), (10.0), (21.0975), (42.195)) AS t(v)),
+pred AS (SELECT athlete_id, target_km, CAST(secs AS DOUBLE) * pow(target_km / distance_km, 1.06) AS p,
+                activity_id, ts
+         FROM runs, targets),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY athlete_id, target_km
+                                        ORDER BY p, ts NULLS FIRST, activity_id) AS rk FROM pred)
+SELECT athlete_id, target_km, p AS predicted_seconds, activity_id AS source_activity_id FROM ranked WHERE rk = 1
+"""
+
 #: Query name -> reference SQL.
 REFERENCE_SQL = {
     "run_kpis": RUN_KPIS,
@@ -479,4 +556,9 @@ REFERENCE_SQL = {
     "monthly_activity": MONTHLY_ACTIVITY,
     "null_required_fields": NULL_REQUIRED_FIELDS,
     "activity_type_spellings": ACTIVITY_TYPE_SPELLINGS,
+    "acute_chronic_load": ACUTE_CHRONIC_LOAD,
+    "training_monotony_strain": TRAINING_MONOTONY_STRAIN,
+    "weekly_ramp_flags": WEEKLY_RAMP_FLAGS,
+    "pace_trend_slope": PACE_TREND_SLOPE,
+    "race_time_predictions": RACE_TIME_PREDICTIONS,
 }
