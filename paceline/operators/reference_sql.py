@@ -41,6 +41,9 @@ stg AS (
          CAST(round_even(relative_effort, 0) AS BIGINT) AS effort,
          CAST(average_heart_rate AS DECIMAL(20,8)) AS hr,
          commute AS is_commute,
+         CAST(round_even(elapsed_time, 0) AS BIGINT) AS elapsed_secs,
+         distance_m, elevation_gain, calories, average_heart_rate, max_heart_rate,
+         average_speed * 3.6 AS speed_kmh,
          activity_type = 'Run' AS is_run,
          activity_type = 'Walk' AS is_walk,
          activity_type IN ('Weight Training', 'Workout') AS is_strength,
@@ -526,6 +529,74 @@ ranked AS (SELECT *, row_number() OVER (PARTITION BY athlete_id, target_km
 SELECT athlete_id, target_km, p AS predicted_seconds, activity_id AS source_activity_id FROM ranked WHERE rk = 1
 """
 
+DATE_DIMENSION = f"""
+WITH {STAGED}, {BOUNDS},
+days AS (SELECT athlete_id, CAST(t.day AS DATE) AS date_day
+         FROM bounds, generate_series(CAST(lo AS TIMESTAMP), CAST(hi AS TIMESTAMP), INTERVAL 1 DAY) AS t(day))
+SELECT athlete_id, CAST(strftime(date_day, '%Y%m%d') AS INTEGER) AS date_key, date_day,
+       CAST(year(date_day) AS INTEGER) AS year, CAST(quarter(date_day) AS INTEGER) AS quarter,
+       CAST(month(date_day) AS INTEGER) AS month_number, rpad(monthname(date_day), 9, ' ') AS month_name,
+       strftime(date_day, '%b') AS month_short, CAST(weekofyear(date_day) AS INTEGER) AS week_number,
+       CAST(day(date_day) AS INTEGER) AS day_of_month, CAST(isodow(date_day) AS INTEGER) AS day_of_week_number,
+       rpad(dayname(date_day), 9, ' ') AS day_name, isodow(date_day) IN (6, 7) AS is_weekend,
+       strftime(date_day, '%b %Y') AS month_year
+FROM days
+"""
+
+MONTHLY_HEATMAP = f"""
+SELECT athlete_id, CAST(year(activity_date) AS INTEGER) AS activity_year,
+       CAST(month(activity_date) AS INTEGER) AS activity_month_number,
+       CAST(date_trunc('month', activity_date) AS DATE) AS month_start_date,
+       monthname(activity_date) AS month_label, sum(activity_count) AS activity_count,
+       round(sum(total_distance_km), 2) AS total_distance_km,
+       CAST(sum(total_relative_effort) AS BIGINT) AS total_relative_effort,
+       CASE WHEN sum(total_relative_effort) = 0 THEN 0 WHEN sum(total_relative_effort) <= 100 THEN 1
+            WHEN sum(total_relative_effort) <= 300 THEN 2 WHEN sum(total_relative_effort) <= 600 THEN 3
+            WHEN sum(total_relative_effort) <= 1000 THEN 4 ELSE 5 END AS effort_bucket
+FROM ({ACTIVITY_HEATMAP}) AS hm GROUP BY ALL
+"""
+
+GEAR_MILEAGE_MILESTONES = f"""
+WITH {STAGED},
+g AS (SELECT athlete_id, activity_gear, activity_id, d, sum(coalesce(km, 0)) OVER w AS run_km,
+             row_number() OVER w AS pos
+      FROM stg WHERE activity_gear IS NOT NULL AND ts IS NOT NULL
+      WINDOW w AS (PARTITION BY athlete_id, activity_gear ORDER BY ts, activity_id NULLS FIRST
+                   ROWS UNBOUNDED PRECEDING)),
+hit AS (SELECT g.*, m.milestone_km,
+               row_number() OVER (PARTITION BY athlete_id, activity_gear, m.milestone_km ORDER BY pos) AS rk
+        FROM g, (VALUES (500), (800)) AS m(milestone_km) WHERE run_km >= m.milestone_km)
+SELECT athlete_id, activity_gear, CAST(milestone_km AS INTEGER) AS milestone_km, d AS reached_date,
+       activity_id, pos AS activities_to_reach
+FROM hit WHERE rk = 1
+"""
+
+WEEKLY_ACTIVITY_DASHBOARD = f"""
+SELECT *, CAST(year(week_start_date) AS INTEGER) AS activity_year,
+       CAST(month(week_start_date) AS INTEGER) AS activity_month_number
+FROM ({WEEKLY_ACTIVITY}) AS w
+"""
+
+MONTHLY_ACTIVITY_DASHBOARD = f"""
+SELECT athlete_id, month_start_date_key, month_start_date, month_end_date, activity_type, activity_count,
+       total_distance_km, total_elevation_gain_m, total_moving_time_hours, total_calories,
+       avg_pace_min_per_km, CAST(year(month_start_date) AS INTEGER) AS activity_year,
+       CAST(month(month_start_date) AS INTEGER) AS activity_month_number,
+       strftime(month_start_date, '%b %Y') AS month_label, total_relative_effort
+FROM ({MONTHLY_ACTIVITY}) AS m
+"""
+
+IMPLAUSIBLE_VALUES = f"""
+WITH {STAGED}
+SELECT activity_id, athlete_id, 'moving_exceeds_elapsed' AS rule FROM stg WHERE secs > elapsed_secs
+UNION ALL SELECT activity_id, athlete_id, 'negative_measure' FROM stg
+  WHERE distance_m < 0 OR elevation_gain < 0 OR calories < 0 OR effort < 0
+UNION ALL SELECT activity_id, athlete_id, 'heart_rate_out_of_range' FROM stg
+  WHERE average_heart_rate < 30 OR average_heart_rate > 230 OR max_heart_rate < 30 OR max_heart_rate > 230
+UNION ALL SELECT activity_id, athlete_id, 'run_too_fast' FROM stg WHERE is_run AND speed_kmh > 25
+UNION ALL SELECT activity_id, athlete_id, 'date_before_2000' FROM stg WHERE d < DATE '2000-01-01'
+"""
+
 #: Query name -> reference SQL.
 REFERENCE_SQL = {
     "run_kpis": RUN_KPIS,
@@ -561,4 +632,10 @@ REFERENCE_SQL = {
     "weekly_ramp_flags": WEEKLY_RAMP_FLAGS,
     "pace_trend_slope": PACE_TREND_SLOPE,
     "race_time_predictions": RACE_TIME_PREDICTIONS,
+    "date_dimension": DATE_DIMENSION,
+    "monthly_heatmap": MONTHLY_HEATMAP,
+    "gear_mileage_milestones": GEAR_MILEAGE_MILESTONES,
+    "weekly_activity_dashboard": WEEKLY_ACTIVITY_DASHBOARD,
+    "monthly_activity_dashboard": MONTHLY_ACTIVITY_DASHBOARD,
+    "implausible_values": IMPLAUSIBLE_VALUES,
 }
