@@ -9,6 +9,8 @@ rounded half away from zero are (200 * A + B) // (2 * B).
 
 from __future__ import annotations
 
+from paceline.schemas import RAW_COLUMNS
+
 
 def _scaled(x: str) -> str:
     return f"CAST(CAST(({x}) AS DECIMAL(38,8)) * 100000000 AS HUGEINT)"
@@ -597,6 +599,36 @@ UNION ALL SELECT activity_id, athlete_id, 'run_too_fast' FROM stg WHERE is_run A
 UNION ALL SELECT activity_id, athlete_id, 'date_before_2000' FROM stg WHERE d < DATE '2000-01-01'
 """
 
+#: Start and end of each activity with a start and an elapsed time, in epoch seconds.
+INTERVALS = """iv AS (SELECT athlete_id, activity_id, activity_type, distance_m,
+                    CAST(epoch(ts) AS BIGINT) AS s, CAST(epoch(ts) AS BIGINT) + elapsed_secs AS e
+             FROM stg WHERE ts IS NOT NULL)"""
+
+OVERLAPPING_ACTIVITIES = f"""
+WITH {STAGED}, {INTERVALS}
+SELECT a.athlete_id, a.activity_id AS activity_id_a, b.activity_id AS activity_id_b,
+       CAST(max(least(a.e, b.e) - greatest(a.s, b.s)) AS BIGINT) AS overlap_seconds
+FROM iv a JOIN iv b ON a.athlete_id = b.athlete_id AND a.activity_id < b.activity_id
+                    AND a.s < b.e AND b.s < a.e
+WHERE a.e IS NOT NULL AND b.e IS NOT NULL
+GROUP BY ALL
+"""
+
+DUPLICATE_UPLOADS = f"""
+WITH {STAGED}, {INTERVALS}
+SELECT a.athlete_id, a.activity_id AS activity_id_a, b.activity_id AS activity_id_b,
+       CAST(min(abs(a.s - b.s)) AS BIGINT) AS start_gap_seconds
+FROM iv a JOIN iv b ON a.athlete_id = b.athlete_id AND a.activity_type = b.activity_type
+                    AND a.activity_id < b.activity_id AND abs(a.s - b.s) <= 60
+                    AND abs(a.distance_m - b.distance_m) <= 0.01 * greatest(a.distance_m, b.distance_m)
+GROUP BY ALL
+"""
+
+COLUMN_NULL_PROFILE = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS column_name, count(*) FILTER (WHERE "{c}" IS NULL) AS null_count, """
+    f"""count("{c}") AS non_null_count, count(DISTINCT "{c}") AS distinct_count FROM raw_activities"""
+    for c in RAW_COLUMNS)
+
 #: Query name -> reference SQL.
 REFERENCE_SQL = {
     "run_kpis": RUN_KPIS,
@@ -638,4 +670,7 @@ REFERENCE_SQL = {
     "weekly_activity_dashboard": WEEKLY_ACTIVITY_DASHBOARD,
     "monthly_activity_dashboard": MONTHLY_ACTIVITY_DASHBOARD,
     "implausible_values": IMPLAUSIBLE_VALUES,
+    "overlapping_activities": OVERLAPPING_ACTIVITIES,
+    "duplicate_uploads": DUPLICATE_UPLOADS,
+    "column_null_profile": COLUMN_NULL_PROFILE,
 }
