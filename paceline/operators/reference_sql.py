@@ -29,6 +29,17 @@ def r0_ratio(num: str, den: str) -> str:
             f"THEN CAST((2 * {a} + {b}) // (2 * {b}) AS DOUBLE) END)")
 
 
+def scaled(x: str) -> str:
+    """SQL for a decimal value in whole units of 1e-8, as an integer."""
+    return _scaled(x)
+
+
+def r2_int_ratio(a: str, b: str) -> str:
+    """SQL for a / b of integer expressions rounded half away from zero to 2 places (b > 0)."""
+    return (f"(CASE WHEN ({b}) > 0 AND ({a}) IS NOT NULL "
+            f"THEN sign({a}) * CAST((200 * abs({a}) + ({b})) // (2 * ({b})) AS DOUBLE) / 100 END)")
+
+
 #: Staged activities: parsed start, exact measures, type flags, row pace.
 STAGED = f"""
 stg AS (
@@ -629,6 +640,72 @@ COLUMN_NULL_PROFILE = "\nUNION ALL\n".join(
     f"""count("{c}") AS non_null_count, count(DISTINCT "{c}") AS distinct_count FROM raw_activities"""
     for c in RAW_COLUMNS)
 
+RUN_PROGRESSION = f"""
+WITH {STAGED},
+wk AS (SELECT athlete_id, CAST(date_trunc('week', d) AS DATE) AS week_start_date, count(*) AS run_count,
+              sum(km) AS km, sum(secs) AS secs, sum(gain) AS gain, sum(cal) AS cal,
+              sum(CAST(pace AS DECIMAL(20,8))) AS pace_sum, count(pace) AS pace_n,
+              sum(hr) AS hr_sum, count(hr) AS hr_n, max(km) AS longest, max(gain) AS climb_max
+       FROM stg WHERE is_run GROUP BY ALL),
+m AS (SELECT *, {scaled('pace_sum')} AS P, {scaled('hr_sum')} AS H, {scaled('km')} AS K, {scaled('gain')} AS G,
+             {r2_ratio('pace_sum', 'pace_n')} AS pace2, {r0_ratio('hr_sum', 'hr_n')} AS hr0
+      FROM wk),
+t AS (SELECT *, CASE WHEN K > 0 THEN 100 * K * P + G * pace_n * 100000000 END AS T_num,
+             CASE WHEN K > 0 THEN 100 * K * pace_n * 100000000 END AS T_den
+      FROM m),
+v AS (SELECT *, {r2_int_ratio('T_num', 'T_den')} AS tp2,
+             CASE WHEN hr_n > 0 THEN {r2_int_ratio('H * pace_n', 'hr_n * P')} END AS hp2,
+             CASE WHEN hr_n > 0 THEN {r2_int_ratio('H * 100 * K * pace_n', 'hr_n * T_num')} END AS htp2
+      FROM t),
+w AS (SELECT *,
+        {r2_ratio('sum(CAST(pace2 AS DECIMAL(20,2))) OVER w4', 'count(pace2) OVER w4')} AS rp4,
+        {r2_ratio('sum(CAST(pace2 AS DECIMAL(20,2))) OVER w8', 'count(pace2) OVER w8')} AS rp8,
+        {r0_ratio('sum(hr0) OVER w4', 'count(hr0) OVER w4')} AS rh4,
+        {r0_ratio('sum(hr0) OVER w8', 'count(hr0) OVER w8')} AS rh8,
+        {r2_ratio('sum(CAST(hp2 AS DECIMAL(20,2))) OVER w4', 'count(hp2) OVER w4')} AS rhp4,
+        {r2_ratio('sum(CAST(hp2 AS DECIMAL(20,2))) OVER w8', 'count(hp2) OVER w8')} AS rhp8,
+        {r2_ratio('sum(CAST(htp2 AS DECIMAL(20,2))) OVER w4', 'count(htp2) OVER w4')} AS rhtp4,
+        {r2_ratio('sum(CAST(htp2 AS DECIMAL(20,2))) OVER w8', 'count(htp2) OVER w8')} AS rhtp8,
+        pace2 - lag(pace2) OVER o AS pace_change, hr0 - lag(hr0) OVER o AS hr_change
+      FROM v
+      WINDOW o AS (PARTITION BY athlete_id ORDER BY week_start_date NULLS LAST),
+             w4 AS (PARTITION BY athlete_id ORDER BY week_start_date NULLS LAST ROWS 3 PRECEDING),
+             w8 AS (PARTITION BY athlete_id ORDER BY week_start_date NULLS LAST ROWS 7 PRECEDING))
+SELECT athlete_id, CAST(strftime(week_start_date, '%Y%m%d') AS INTEGER) AS week_start_date_key,
+       week_start_date, CAST(week_start_date + INTERVAL 6 DAY AS DATE) AS week_end_date, run_count,
+       CAST(round(km, 2) AS DOUBLE) AS total_distance_km, {r2_ratio('secs', '3600')} AS total_moving_time_hours,
+       CAST(round(gain, 2) AS DOUBLE) AS total_elevation_gain_m, CAST(round(cal, 0) AS DOUBLE) AS total_calories,
+       pace2 AS avg_pace_min_per_km, hr0 AS avg_heart_rate, CAST(round(longest, 2) AS DOUBLE) AS longest_run_km,
+       CAST(round(climb_max, 2) AS DOUBLE) AS biggest_climb_m, {r2_ratio('gain', 'km')} AS elevation_gain_per_km,
+       tp2 AS terrain_adjusted_pace, rp4 AS rolling_4wk_avg_pace_min_per_km,
+       rp8 AS rolling_8wk_avg_pace_min_per_km, rh4 AS rolling_4wk_avg_heart_rate, rh8 AS rolling_8wk_avg_heart_rate,
+       hp2 AS heart_rate_to_pace_ratio, htp2 AS terrain_adjusted_hr_pace_ratio,
+       rhp4 AS rolling_4wk_heart_rate_to_pace_ratio, rhp8 AS rolling_8wk_heart_rate_to_pace_ratio,
+       rhtp4 AS rolling_4wk_terrain_adjusted_hr_pace_ratio, rhtp8 AS rolling_8wk_terrain_adjusted_hr_pace_ratio,
+       pace_change AS pace_change_vs_previous_week, hr_change AS heart_rate_change_vs_previous_week
+FROM w
+"""
+
+ACTIVITY_SESSIONS = f"""
+WITH {STAGED},
+iv AS (SELECT athlete_id, activity_id, activity_type, km, ts, CAST(epoch(ts) AS BIGINT) AS s,
+              CAST(epoch(ts) AS BIGINT) + elapsed_secs AS e
+       FROM stg WHERE ts IS NOT NULL AND elapsed_secs IS NOT NULL),
+keys AS (SELECT athlete_id, s, activity_id, max(e) AS e FROM iv GROUP BY ALL),
+o AS (SELECT *, max(e) OVER (PARTITION BY athlete_id ORDER BY s, activity_id NULLS FIRST
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_end FROM keys),
+g AS (SELECT *, sum(CASE WHEN prev_end IS NULL OR s > prev_end + 1800 THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY athlete_id ORDER BY s, activity_id NULLS FIRST ROWS UNBOUNDED PRECEDING) AS sid
+      FROM o),
+r AS (SELECT iv.*, g.sid FROM iv JOIN g ON iv.athlete_id = g.athlete_id AND iv.s = g.s
+                                        AND iv.activity_id IS NOT DISTINCT FROM g.activity_id)
+SELECT athlete_id, min(ts) AS session_start, min(ts) + to_seconds(max(e) - min(s)) AS session_end,
+       count(DISTINCT activity_id) AS activity_count,
+       coalesce(list_sort(list(DISTINCT activity_type) FILTER (WHERE activity_type IS NOT NULL)), []) AS activity_types,
+       CAST(round(sum(km), 2) AS DOUBLE) AS total_distance_km
+FROM r GROUP BY athlete_id, sid HAVING count(DISTINCT activity_id) >= 2
+"""
+
 #: Query name -> reference SQL.
 REFERENCE_SQL = {
     "run_kpis": RUN_KPIS,
@@ -673,4 +750,6 @@ REFERENCE_SQL = {
     "overlapping_activities": OVERLAPPING_ACTIVITIES,
     "duplicate_uploads": DUPLICATE_UPLOADS,
     "column_null_profile": COLUMN_NULL_PROFILE,
+    "run_progression": RUN_PROGRESSION,
+    "activity_sessions": ACTIVITY_SESSIONS,
 }

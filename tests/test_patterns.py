@@ -76,6 +76,25 @@ def test_sessions_match_brute_force(sample):
     assert got == expect and expect
 
 
+def test_repeated_rows_share_one_session(spark):
+    rows = []
+    for athlete in range(1, 21):
+        early = T0 + timedelta(hours=athlete)
+        rows.append(raw_row(athlete * 100, text(early), "Ride", 30.0, 3000.0, athlete_id=athlete))
+        later = early + timedelta(days=7)
+        for _ in range(3):
+            rows.append(raw_row(athlete * 100 + 1, text(later), "Run", 10.0, 3000.0, athlete_id=athlete))
+        rows.append(raw_row(athlete * 100 + 2, text(later + timedelta(minutes=70)), "Walk", 2.0, 600.0,
+                            athlete_id=athlete))
+    f = warehouse.activity_fact(staging.stage_activities(raw_frame(spark, rows))).repartition(7)
+    got = patterns.activity_sessions(f).collect()
+    assert len(got) == 20
+    for r in got:
+        assert r.session_start == T0 + timedelta(hours=r.athlete_id, days=7)
+        assert r.activity_count == 2 and r.activity_types == ["Run", "Walk"]
+        assert r.total_distance_km == 32.0
+
+
 def test_overlaps_match_brute_force(sample):
     f, specs = sample
     expect = {}
