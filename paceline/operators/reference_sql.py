@@ -53,7 +53,7 @@ stg AS (
          CAST(calories AS DECIMAL(20,8)) AS cal,
          CAST(round_even(relative_effort, 0) AS BIGINT) AS effort,
          CAST(average_heart_rate AS DECIMAL(20,8)) AS hr,
-         commute AS is_commute,
+         commute AS is_commute, activity_name, activity_description,
          CAST(round_even(elapsed_time, 0) AS BIGINT) AS elapsed_secs,
          distance_m, elevation_gain, calories, average_heart_rate, max_heart_rate,
          average_speed * 3.6 AS speed_kmh,
@@ -706,6 +706,24 @@ SELECT athlete_id, min(ts) AS session_start, min(ts) + to_seconds(max(e) - min(s
 FROM r GROUP BY athlete_id, sid HAVING count(DISTINCT activity_id) >= 2
 """
 
+WEEKLY_ANALYSIS = f"""
+WITH {STAGED},
+x AS (SELECT *, CAST(date_trunc('week', d) AS DATE) AS wk FROM stg)
+SELECT athlete_id, activity_id, activity_name, activity_type, activity_description, d AS activity_date,
+       ts AS activity_datetime, CAST(date_trunc('year', d) AS DATE) AS year_start_date,
+       CAST(date_trunc('month', d) AS DATE) AS month_start_date, wk AS week_start_date,
+       CAST(wk + INTERVAL 6 DAY AS DATE) AS week_end_date,
+       dense_rank() OVER (PARTITION BY athlete_id, year(d), month(d) ORDER BY wk) AS week_of_month,
+       strftime(wk, '%b %d') AS week_label, CAST(year(d) AS INTEGER) AS activity_year,
+       CAST(month(d) AS INTEGER) AS activity_month_number, CAST(weekofyear(d) AS INTEGER) AS activity_week_number,
+       CAST(isodow(d) AS INTEGER) AS activity_day_of_week_number, dayname(d) AS day_name,
+       strftime(d, '%b') AS month_name, CAST(quarter(d) AS INTEGER) AS quarter, isodow(d) IN (6, 7) AS is_weekend,
+       distance_km, CAST(secs AS INTEGER) AS moving_time_seconds, secs / 3600 AS moving_time_hours,
+       elevation_gain AS elevation_gain_m, pace AS pace_min_per_km, CAST(effort AS INTEGER) AS relative_effort,
+       calories, average_heart_rate, max_heart_rate, activity_gear, is_run, is_walk, is_strength
+FROM x
+"""
+
 #: Query name -> reference SQL.
 REFERENCE_SQL = {
     "run_kpis": RUN_KPIS,
@@ -752,4 +770,5 @@ REFERENCE_SQL = {
     "column_null_profile": COLUMN_NULL_PROFILE,
     "run_progression": RUN_PROGRESSION,
     "activity_sessions": ACTIVITY_SESSIONS,
+    "weekly_analysis": WEEKLY_ANALYSIS,
 }
