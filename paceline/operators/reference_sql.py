@@ -724,6 +724,36 @@ SELECT athlete_id, activity_id, activity_name, activity_type, activity_descripti
 FROM x
 """
 
+ATHLETE_DISTANCE_PERCENTILES = f"""
+WITH {STAGED},
+per AS (SELECT CAST(date_trunc('month', d) AS DATE) AS month_start_date, athlete_id,
+               sum(coalesce(km, 0)) AS km
+        FROM stg WHERE is_run AND d IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, rank() OVER (PARTITION BY month_start_date ORDER BY km) - 1 AS smaller,
+             count(*) OVER (PARTITION BY month_start_date) AS n
+      FROM per)
+SELECT month_start_date, athlete_id, CAST(round(km, 2) AS DOUBLE) AS run_distance_km,
+       CASE WHEN n <= 1 THEN 0.0 ELSE {r2_ratio('100 * smaller', 'n - 1')} END AS percent_rank
+FROM r
+"""
+
+ACTIVITY_ROLLUP = f"""
+WITH {STAGED}, dated AS (SELECT *, CAST(year(d) AS INTEGER) AS y, CAST(month(d) AS INTEGER) AS mo
+                         FROM stg WHERE d IS NOT NULL)
+SELECT CAST(grouping(athlete_id) + grouping(y) + grouping(mo) + grouping(activity_type) AS INTEGER)
+         AS grouping_level,
+       athlete_id, y AS activity_year, mo AS activity_month_number, activity_type,
+       count(*) AS activity_count, CAST(round(sum(km), 2) AS DOUBLE) AS total_distance_km,
+       {r2_ratio('sum(secs)', '3600')} AS total_moving_time_hours
+FROM dated GROUP BY ROLLUP (athlete_id, y, mo, activity_type)
+"""
+
+HIGH_WATER_MARKS = f"""
+WITH {STAGED}
+SELECT athlete_id, max(ts) AS latest_start_local, CAST(epoch(max(ts)) AS BIGINT) AS latest_epoch
+FROM stg WHERE ts IS NOT NULL GROUP BY athlete_id
+"""
+
 #: Query name -> reference SQL.
 REFERENCE_SQL = {
     "run_kpis": RUN_KPIS,
@@ -771,4 +801,7 @@ REFERENCE_SQL = {
     "run_progression": RUN_PROGRESSION,
     "activity_sessions": ACTIVITY_SESSIONS,
     "weekly_analysis": WEEKLY_ANALYSIS,
+    "athlete_distance_percentiles": ATHLETE_DISTANCE_PERCENTILES,
+    "activity_rollup": ACTIVITY_ROLLUP,
+    "high_water_marks": HIGH_WATER_MARKS,
 }
