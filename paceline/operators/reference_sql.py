@@ -9,7 +9,7 @@ rounded half away from zero are (200 * A + B) // (2 * B).
 
 from __future__ import annotations
 
-from paceline.schemas import RAW_COLUMNS
+from paceline.schemas import API_FIELDS, RAW_COLUMNS
 
 
 def _scaled(x: str) -> str:
@@ -754,6 +754,29 @@ SELECT athlete_id, max(ts) AS latest_start_local, CAST(epoch(max(ts)) AS BIGINT)
 FROM stg WHERE ts IS NOT NULL GROUP BY athlete_id
 """
 
+def _api_field(name: str, type_name: str) -> str:
+    value = f"json_extract(e, '$.{name}')"
+    if name == "id":
+        return f"CAST(CAST({value} AS DECIMAL(38,6)) AS BIGINT) AS id"
+    if type_name == "string":
+        return f"json_extract_string(e, '$.{name}') AS {name}"
+    if type_name == "boolean":
+        return f"CAST({value} AS BOOLEAN) AS {name}"
+    return f"CAST({value} AS DOUBLE) AS {name}"
+
+
+API_ACTIVITY_ROWS = f"""
+WITH files AS (SELECT file_name, any_value(athlete_id) AS athlete_id, any_value(fetched_at) AS fetched_at,
+                      any_value(body) AS body
+               FROM api_batches GROUP BY file_name),
+arrays AS (SELECT * FROM files WHERE json_valid(body) AND json_type(body) = 'ARRAY'),
+el AS (SELECT file_name, athlete_id, fetched_at, t.i AS position, json_extract(body, '$[' || t.i || ']') AS e
+       FROM arrays, range(CAST(json_array_length(body) AS BIGINT)) AS t(i))
+SELECT file_name, CAST(position AS INTEGER) AS position, athlete_id, fetched_at,
+       {", ".join(_api_field(n, t.typeName()) for n, t in API_FIELDS)}
+FROM el
+"""
+
 #: Query name -> reference SQL.
 REFERENCE_SQL = {
     "run_kpis": RUN_KPIS,
@@ -804,4 +827,5 @@ REFERENCE_SQL = {
     "athlete_distance_percentiles": ATHLETE_DISTANCE_PERCENTILES,
     "activity_rollup": ACTIVITY_ROLLUP,
     "high_water_marks": HIGH_WATER_MARKS,
+    "api_activity_rows": API_ACTIVITY_ROWS,
 }
