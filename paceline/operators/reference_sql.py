@@ -765,18 +765,87 @@ def _api_field(name: str, type_name: str) -> str:
     return f"CAST({value} AS DOUBLE) AS {name}"
 
 
-API_ACTIVITY_ROWS = f"""
-WITH files AS (SELECT file_name, any_value(athlete_id) AS athlete_id, any_value(fetched_at) AS fetched_at,
+#: Distinct API files whose body is a JSON array, and each element with its position.
+API_ELEMENTS = """files AS (SELECT file_name, any_value(athlete_id) AS athlete_id, any_value(fetched_at) AS fetched_at,
                       any_value(body) AS body
                FROM api_batches GROUP BY file_name),
 arrays AS (SELECT * FROM files WHERE json_valid(body) AND json_type(body) = 'ARRAY'),
 el AS (SELECT file_name, athlete_id, fetched_at, t.i AS position, json_extract(body, '$[' || t.i || ']') AS e
-       FROM arrays, range(CAST(json_array_length(body) AS BIGINT)) AS t(i))
+       FROM arrays, range(CAST(json_array_length(body) AS BIGINT)) AS t(i))"""
+
+API_ACTIVITY_ROWS = f"""
+WITH {API_ELEMENTS}
 SELECT file_name, CAST(position AS INTEGER) AS position, athlete_id, fetched_at,
        {", ".join(_api_field(n, t.typeName()) for n, t in API_FIELDS)}
 FROM el
 """
 
+API_UNKNOWN_KEYS = f"""
+WITH {API_ELEMENTS},
+keys AS (SELECT file_name, unnest(json_keys(e)) AS key_name FROM el WHERE json_type(e) = 'OBJECT')
+SELECT key_name, key_name IN ({", ".join(f"'{n}'" for n, _ in API_FIELDS)}) AS is_read,
+       count(*) AS object_count, count(DISTINCT file_name) AS file_count
+FROM keys GROUP BY key_name
+"""
+
+#: Latest start per athlete in the raw table.
+MARKS = """marks AS (SELECT athlete_id, max(strptime(trim(regexp_replace(activity_date, ' +', ' ', 'g')),
+                                               '%b %d, %Y, %I:%M:%S %p')) AS mark
+          FROM raw_activities GROUP BY athlete_id)"""
+
+ACTIVITIES_AFTER_MARK = f"""
+WITH {API_ELEMENTS}, {MARKS},
+rows AS (SELECT file_name, CAST(position AS INTEGER) AS position, athlete_id,
+                CAST(CAST(json_extract(e, '$.id') AS DECIMAL(38,6)) AS BIGINT) AS id,
+                TRY_CAST(regexp_replace(trim(json_extract_string(e, '$.start_date_local')),
+                                        '(Z|z|[+-]\\d{{2}}(:?\\d{{2}})?)$', '') AS TIMESTAMP) AS start_local
+         FROM el)
+SELECT file_name, position, rows.athlete_id, id, start_local
+FROM rows LEFT JOIN marks ON rows.athlete_id = marks.athlete_id
+WHERE start_local IS NOT NULL AND (mark IS NULL OR start_local > mark)
+"""
+
+API_LOAD_COUNTS = f"""
+WITH {API_ELEMENTS},
+rows AS (SELECT file_name, fetched_at, position, CAST(CAST(json_extract(e, '$.id') AS DECIMAL(38,6)) AS BIGINT) AS id
+         FROM el),
+known AS (SELECT DISTINCT activity_id FROM raw_activities WHERE activity_id IS NOT NULL),
+ranked AS (SELECT rows.*, row_number() OVER (PARTITION BY id ORDER BY fetched_at, file_name, position) AS rk,
+                  known.activity_id IS NOT NULL AS is_known
+           FROM rows LEFT JOIN known ON rows.id = known.activity_id),
+flags AS (SELECT file_name, id IS NOT NULL AND rk = 1 AND NOT is_known AS ins FROM ranked)
+SELECT a.file_name, a.athlete_id, count(*) FILTER (WHERE f.ins) AS inserted,
+       count(*) FILTER (WHERE NOT f.ins) AS skipped
+FROM arrays a LEFT JOIN flags f USING (file_name) GROUP BY ALL
+"""
+
+API_RAW_MAPPING = f"""
+WITH {API_ELEMENTS},
+rows AS (SELECT file_name, CAST(position AS INTEGER) AS position, athlete_id,
+                {", ".join(_api_field(n, t.typeName()) for n, t in API_FIELDS)}
+         FROM el),
+m AS (SELECT *, TRY_CAST(regexp_replace(trim(start_date_local), '(Z|z|[+-]\\d{{2}}(:?\\d{{2}})?)$', '')
+                         AS TIMESTAMP) AS start_local
+      FROM rows)
+SELECT file_name, position, id AS activity_id, strftime(start_local, '%b %-d, %Y, %-I:%M:%S %p') AS activity_date,
+       name AS activity_name, type AS activity_type, CAST(NULL AS VARCHAR) AS activity_description,
+       CAST(round(CAST(printf('%.25f', distance / 1000) AS DECIMAL(38,25)), 2) AS DOUBLE) AS distance_km, distance AS distance_m,
+       elapsed_time, moving_time, total_elevation_gain AS elevation_gain, CAST(NULL AS DOUBLE) AS elevation_loss,
+       CAST(NULL AS DOUBLE) AS elevation_low, CAST(NULL AS DOUBLE) AS elevation_high,
+       CASE WHEN distance <> 0 AND moving_time <> 0 THEN distance / moving_time END AS average_speed,
+       max_speed, average_heartrate AS average_heart_rate, max_heartrate AS max_heart_rate,
+       suffer_score AS relative_effort, calories, gear_id AS activity_gear, 'api_feed' AS filename, commute,
+       CAST(CASE WHEN flagged THEN 1 ELSE 0 END AS DOUBLE) AS flagged,
+       CAST(CASE WHEN manual THEN 1 ELSE 0 END AS DOUBLE) AS from_upload,
+       average_grade, max_grade, CAST(NULL AS DOUBLE) AS grade_adjusted_distance,
+       CAST(NULL AS DOUBLE) AS average_grade_adjusted_pace,
+       CASE WHEN distance <> 0 AND elapsed_time <> 0 THEN distance / elapsed_time END AS average_elapsed_speed,
+       CAST(NULL AS DOUBLE) AS dirt_distance, CAST(NULL AS DOUBLE) AS total_steps,
+       CAST(NULL AS DOUBLE) AS carbon_saved, CAST(NULL AS VARCHAR) AS competition,
+       CAST(NULL AS VARCHAR) AS long_run, athlete_id
+FROM m
+"""
+
 #: Query name -> reference SQL.
 REFERENCE_SQL = {
     "run_kpis": RUN_KPIS,
@@ -828,4 +897,8 @@ REFERENCE_SQL = {
     "activity_rollup": ACTIVITY_ROLLUP,
     "high_water_marks": HIGH_WATER_MARKS,
     "api_activity_rows": API_ACTIVITY_ROWS,
+    "api_unknown_keys": API_UNKNOWN_KEYS,
+    "activities_after_mark": ACTIVITIES_AFTER_MARK,
+    "api_load_counts": API_LOAD_COUNTS,
+    "api_raw_mapping": API_RAW_MAPPING,
 }
