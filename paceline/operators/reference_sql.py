@@ -846,6 +846,61 @@ SELECT file_name, position, id AS activity_id, strftime(start_local, '%b %-d, %Y
 FROM m
 """
 
+#: Raw columns an API row maps to, in table order.
+MAPPED_COLUMNS = ", ".join(c for c in RAW_COLUMNS)
+
+API_TAKEN = f"""mapped AS (SELECT m.*, f.fetched_at FROM ({API_RAW_MAPPING}) AS m JOIN
+                          (SELECT file_name, any_value(fetched_at) AS fetched_at FROM api_batches GROUP BY file_name)
+                          AS f USING (file_name)),
+known AS (SELECT DISTINCT activity_id FROM raw_activities WHERE activity_id IS NOT NULL),
+ranked AS (SELECT mapped.*, row_number() OVER (PARTITION BY mapped.activity_id
+                                               ORDER BY fetched_at, file_name, position) AS rk,
+                  known.activity_id IS NOT NULL AS is_known
+           FROM mapped LEFT JOIN known ON mapped.activity_id = known.activity_id),
+taken AS (SELECT * FROM ranked WHERE activity_id IS NOT NULL AND rk = 1 AND NOT is_known)"""
+
+API_INGEST = f"""
+WITH {API_TAKEN}
+SELECT {MAPPED_COLUMNS} FROM taken
+"""
+
+API_BATCH_LANDING = f"""
+WITH {API_ELEMENTS}
+SELECT file_name, CAST(position AS INTEGER) AS position,
+       {", ".join(_api_field(n, t.typeName()) for n, t in API_FIELDS
+                  if n in ("id", "start_date_local", "distance", "moving_time"))}
+FROM el
+"""
+
+SKIPPED_EDITS = f"""
+WITH m AS ({API_RAW_MAPPING}),
+versions AS (SELECT activity_id, count(*) AS raw_versions
+             FROM (SELECT DISTINCT * FROM raw_activities) WHERE activity_id IS NOT NULL GROUP BY activity_id)
+SELECT m.file_name, m.position, m.activity_id, m.athlete_id, m.activity_name AS api_name, v.raw_versions
+FROM m JOIN versions v USING (activity_id)
+WHERE NOT EXISTS (SELECT 1 FROM raw_activities r
+                  WHERE r.activity_id = m.activity_id
+                    AND r.activity_name IS NOT DISTINCT FROM m.activity_name
+                    AND r.activity_type IS NOT DISTINCT FROM m.activity_type
+                    AND r.distance_m IS NOT DISTINCT FROM m.distance_m
+                    AND r.moving_time IS NOT DISTINCT FROM m.moving_time
+                    AND r.elapsed_time IS NOT DISTINCT FROM m.elapsed_time)
+"""
+
+LOOKBACK_MISSES = f"""
+WITH {API_TAKEN}, {STAGED},
+cutoffs AS (SELECT athlete_id, CAST(max(d) - INTERVAL 3 DAY AS DATE) AS cutoff_date
+            FROM stg WHERE d IS NOT NULL GROUP BY athlete_id),
+t AS (SELECT activity_id, athlete_id,
+             CAST(strptime(trim(regexp_replace(activity_date, ' +', ' ', 'g')), '%b %d, %Y, %I:%M:%S %p') AS DATE)
+               AS activity_date
+      FROM taken)
+SELECT t.activity_id, t.athlete_id, t.activity_date, c.cutoff_date,
+       CAST(c.cutoff_date - t.activity_date AS INTEGER) AS days_before_cutoff
+FROM t JOIN cutoffs c USING (athlete_id)
+WHERE t.activity_date IS NULL OR t.activity_date <= c.cutoff_date
+"""
+
 #: Query name -> reference SQL.
 REFERENCE_SQL = {
     "run_kpis": RUN_KPIS,
@@ -901,4 +956,8 @@ REFERENCE_SQL = {
     "activities_after_mark": ACTIVITIES_AFTER_MARK,
     "api_load_counts": API_LOAD_COUNTS,
     "api_raw_mapping": API_RAW_MAPPING,
+    "api_ingest": API_INGEST,
+    "api_batch_landing": API_BATCH_LANDING,
+    "skipped_edits": SKIPPED_EDITS,
+    "lookback_misses": LOOKBACK_MISSES,
 }
