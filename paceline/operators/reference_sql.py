@@ -901,6 +901,54 @@ FROM t JOIN cutoffs c USING (athlete_id)
 WHERE t.activity_date IS NULL OR t.activity_date <= c.cutoff_date
 """
 
+def _unique_check(model: str, sub: str, column: str, per_athlete: bool) -> str:
+    keys = f"athlete_id, {column}" if per_athlete else column
+    return (f"SELECT '{model}' AS model, '{column}' AS column_name, 'unique' AS test, "
+            f"(SELECT count(*) FROM (SELECT {keys} FROM ({sub}) WHERE {column} IS NOT NULL "
+            f"GROUP BY {keys} HAVING count(*) > 1)) AS failures")
+
+
+def _not_null_check(model: str, sub: str, column: str) -> str:
+    return (f"SELECT '{model}' AS model, '{column}' AS column_name, 'not_null' AS test, "
+            f"(SELECT count(*) FROM ({sub}) WHERE {column} IS NULL) AS failures")
+
+
+_STAGE_CHECKED = f"""WITH {STAGED} SELECT activity_id, athlete_id, ts AS activity_datetime, d AS activity_date,
+activity_type FROM stg"""
+_FACT_CHECKED = f"""WITH {STAGED} SELECT activity_id, athlete_id,
+CAST(strftime(d, '%Y%m%d') AS INTEGER) AS activity_date_key, d AS activity_date FROM stg"""
+
+DATA_TESTS = "\nUNION ALL\n".join([
+    _unique_check("stage_activities", _STAGE_CHECKED, "activity_id", False),
+    _not_null_check("stage_activities", _STAGE_CHECKED, "activity_id"),
+    *[_not_null_check("stage_activities", _STAGE_CHECKED, c)
+      for c in ("activity_datetime", "activity_date", "activity_type")],
+    *[f(c) for c in ("date_key", "date_day")
+      for f in (lambda c: _unique_check("date_dimension", DATE_DIMENSION, c, True),
+                lambda c: _not_null_check("date_dimension", DATE_DIMENSION, c))],
+    _unique_check("activity_fact", _FACT_CHECKED, "activity_id", False),
+    _not_null_check("activity_fact", _FACT_CHECKED, "activity_id"),
+    *[_not_null_check("activity_fact", _FACT_CHECKED, c) for c in ("activity_date_key", "activity_date")],
+    _unique_check("run_progression", RUN_PROGRESSION, "week_start_date_key", True),
+    _not_null_check("run_progression", RUN_PROGRESSION, "week_start_date_key"),
+    *[_not_null_check("run_progression", RUN_PROGRESSION, c)
+      for c in ("week_start_date", "week_end_date", "run_count")],
+    _unique_check("weekly_training", WEEKLY_TRAINING, "week_start_date_key", True),
+    _not_null_check("weekly_training", WEEKLY_TRAINING, "week_start_date_key"),
+    *[_not_null_check("weekly_training", WEEKLY_TRAINING, c) for c in ("week_start_date", "week_end_date")],
+])
+
+DUPLICATE_UPLOAD_GROUPS = f"""
+WITH RECURSIVE pairs AS ({DUPLICATE_UPLOADS}),
+edges AS (SELECT athlete_id, activity_id_a AS src, activity_id_b AS dst FROM pairs
+          UNION SELECT athlete_id, activity_id_b, activity_id_a FROM pairs),
+reach(athlete_id, src, dst) AS (
+  SELECT athlete_id, src, src FROM edges
+  UNION SELECT r.athlete_id, r.src, e.dst FROM reach r JOIN edges e ON r.athlete_id = e.athlete_id AND r.dst = e.src)
+SELECT athlete_id, src AS activity_id, min(dst) AS group_id, count(DISTINCT dst) AS group_size
+FROM reach GROUP BY athlete_id, src
+"""
+
 #: Query name -> reference SQL.
 REFERENCE_SQL = {
     "run_kpis": RUN_KPIS,
@@ -960,4 +1008,6 @@ REFERENCE_SQL = {
     "api_batch_landing": API_BATCH_LANDING,
     "skipped_edits": SKIPPED_EDITS,
     "lookback_misses": LOOKBACK_MISSES,
+    "data_tests": DATA_TESTS,
+    "duplicate_upload_groups": DUPLICATE_UPLOAD_GROUPS,
 }
