@@ -949,6 +949,20 @@ SELECT athlete_id, src AS activity_id, min(dst) AS group_id, count(DISTINCT dst)
 FROM reach GROUP BY athlete_id, src
 """
 
+FITNESS_FATIGUE_FORM = f"""
+WITH RECURSIVE {STAGED}, {DAILY_LOADS},
+l AS (SELECT *, row_number() OVER (PARTITION BY athlete_id ORDER BY date_day) AS rn FROM loads),
+rec(athlete_id, rn, date_day, daily_load, fitness, fatigue, form) AS (
+  SELECT athlete_id, rn, date_day, daily_load, CAST(daily_load AS DOUBLE) / 42, CAST(daily_load AS DOUBLE) / 7,
+         CAST(0 AS DOUBLE)
+  FROM l WHERE rn = 1
+  UNION ALL
+  SELECT l.athlete_id, l.rn, l.date_day, l.daily_load, r.fitness + (l.daily_load - r.fitness) / 42,
+         r.fatigue + (l.daily_load - r.fatigue) / 7, r.fitness - r.fatigue
+  FROM rec r JOIN l ON l.athlete_id = r.athlete_id AND l.rn = r.rn + 1)
+SELECT athlete_id, date_day, daily_load, fitness, fatigue, form FROM rec
+"""
+
 #: Query name -> reference SQL.
 REFERENCE_SQL = {
     "run_kpis": RUN_KPIS,
@@ -1010,4 +1024,5 @@ REFERENCE_SQL = {
     "lookback_misses": LOOKBACK_MISSES,
     "data_tests": DATA_TESTS,
     "duplicate_upload_groups": DUPLICATE_UPLOAD_GROUPS,
+    "fitness_fatigue_form": FITNESS_FATIGUE_FORM,
 }
