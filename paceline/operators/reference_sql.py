@@ -963,6 +963,38 @@ rec(athlete_id, rn, date_day, daily_load, fitness, fatigue, form) AS (
 SELECT athlete_id, date_day, daily_load, fitness, fatigue, form FROM rec
 """
 
+STAGE_ACTIVITIES = f"""
+WITH r AS (SELECT *, strptime(trim(regexp_replace(activity_date, ' +', ' ', 'g')), '%b %d, %Y, %I:%M:%S %p') AS ts,
+             CAST(round_even(elapsed_time, 0) AS INTEGER) AS elapsed_s, CAST(round_even(moving_time, 0) AS INTEGER) AS moving_s
+      FROM raw_activities),
+x AS (SELECT *, CAST(ts AS DATE) AS d FROM r)
+SELECT CAST(activity_id AS BIGINT) AS activity_id, ts AS activity_datetime, activity_name, activity_type,
+       activity_description, distance_km, distance_m, elapsed_s AS elapsed_time_seconds,
+       moving_s AS moving_time_seconds, elevation_gain AS elevation_gain_m, elevation_loss AS elevation_loss_m,
+       elevation_low AS elevation_low_m, elevation_high AS elevation_high_m, average_speed AS average_speed_mps,
+       average_speed * 3.6 AS average_speed_kmh, max_speed AS max_speed_mps, max_speed * 3.6 AS max_speed_kmh,
+       average_heart_rate, max_heart_rate, CAST(round_even(relative_effort, 0) AS INTEGER) AS relative_effort,
+       calories, activity_gear, filename AS source_filename, commute AS is_commute, flagged = 1 AS is_flagged,
+       from_upload = 1 AS is_from_upload, average_grade, max_grade,
+       grade_adjusted_distance AS grade_adjusted_distance_m, average_grade_adjusted_pace,
+       average_elapsed_speed AS average_elapsed_speed_mps, average_elapsed_speed * 3.6 AS average_elapsed_speed_kmh,
+       dirt_distance AS dirt_distance_m, total_steps, carbon_saved, competition, long_run,
+       d AS activity_date, CAST(date_trunc('week', d) AS DATE) AS activity_week,
+       CAST(date_trunc('month', d) AS DATE) AS activity_month, CAST(year(d) AS INTEGER) AS activity_year,
+       CAST(month(d) AS INTEGER) AS activity_month_number, CAST(dayofweek(d) AS INTEGER) AS activity_day_of_week_number,
+       rpad(dayname(d), 9, ' ') AS day_name, strftime(d, '%b') AS month_name, CAST(quarter(d) AS INTEGER) AS quarter,
+       isodow(d) IN (6, 7) AS is_weekend,
+       CASE WHEN distance_km > 0 THEN {r2_ratio('moving_s', 'CAST(distance_km AS DECIMAL(20,8)) * 60')} END
+         AS pace_min_per_km,
+       moving_s / 3600 AS moving_time_hours, elapsed_s / 3600 AS elapsed_time_hours,
+       CASE WHEN distance_km > 0 THEN sign(elevation_gain) * {r2_ratio('abs(CAST(elevation_gain AS DECIMAL(20,8)))',
+                                                                      'CAST(distance_km AS DECIMAL(20,8))')} END
+         AS elevation_gain_per_km,
+       activity_type = 'Run' AS is_run, activity_type = 'Walk' AS is_walk,
+       activity_type IN ('Weight Training', 'Workout') AS is_strength, athlete_id
+FROM x
+"""
+
 #: Query name -> reference SQL.
 REFERENCE_SQL = {
     "run_kpis": RUN_KPIS,
@@ -1025,4 +1057,5 @@ REFERENCE_SQL = {
     "data_tests": DATA_TESTS,
     "duplicate_upload_groups": DUPLICATE_UPLOAD_GROUPS,
     "fitness_fatigue_form": FITNESS_FATIGUE_FORM,
+    "stage_activities": STAGE_ACTIVITIES,
 }
