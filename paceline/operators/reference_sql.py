@@ -9,6 +9,7 @@ rounded half away from zero are (200 * A + B) // (2 * B).
 
 from __future__ import annotations
 
+from paceline.operators.warehouse import FACT_COLUMNS
 from paceline.schemas import API_FIELDS, RAW_COLUMNS
 
 
@@ -963,10 +964,12 @@ rec(athlete_id, rn, date_day, daily_load, fitness, fatigue, form) AS (
 SELECT athlete_id, date_day, daily_load, fitness, fatigue, form FROM rec
 """
 
-STAGE_ACTIVITIES = f"""
+def stage_sql(source: str) -> str:
+    """SQL staging every row of ``source`` (a relation with the raw columns)."""
+    return f"""
 WITH r AS (SELECT *, strptime(trim(regexp_replace(activity_date, ' +', ' ', 'g')), '%b %d, %Y, %I:%M:%S %p') AS ts,
              CAST(round_even(elapsed_time, 0) AS INTEGER) AS elapsed_s, CAST(round_even(moving_time, 0) AS INTEGER) AS moving_s
-      FROM raw_activities),
+      FROM {source}),
 x AS (SELECT *, CAST(ts AS DATE) AS d FROM r)
 SELECT CAST(activity_id AS BIGINT) AS activity_id, ts AS activity_datetime, activity_name, activity_type,
        activity_description, distance_km, distance_m, elapsed_s AS elapsed_time_seconds,
@@ -995,6 +998,34 @@ SELECT CAST(activity_id AS BIGINT) AS activity_id, ts AS activity_datetime, acti
 FROM x
 """
 
+
+STAGE_ACTIVITIES = stage_sql("raw_activities")
+
+
+def fact_sql(source: str) -> str:
+    """SQL for the fact rows of ``source`` (a relation with the raw columns)."""
+    cols = ", ".join("CAST(strftime(activity_date, '%Y%m%d') AS INTEGER) AS activity_date_key"
+                     if c == "activity_date_key" else c for c in FACT_COLUMNS)
+    return f"SELECT {cols} FROM ({stage_sql(source)}) AS staged"
+
+
+ACTIVITY_FACT = fact_sql("raw_activities")
+
+FACT_INCREMENTAL_MERGE = f"""
+WITH {API_TAKEN},
+all_raw AS (SELECT {MAPPED_COLUMNS} FROM raw_activities UNION ALL SELECT {MAPPED_COLUMNS} FROM taken),
+tgt AS ({fact_sql('raw_activities')}),
+src AS ({fact_sql('all_raw')}),
+cutoffs AS (SELECT athlete_id, CAST(max(activity_date) - INTERVAL 3 DAY AS DATE) AS cutoff
+            FROM tgt WHERE activity_date IS NOT NULL GROUP BY athlete_id),
+delta AS (SELECT DISTINCT src.* FROM src LEFT JOIN cutoffs c ON src.athlete_id = c.athlete_id
+          WHERE c.cutoff IS NULL OR src.activity_date > c.cutoff),
+conflicting AS (SELECT activity_id FROM delta GROUP BY activity_id HAVING count(*) > 1),
+accepted AS (SELECT * FROM delta d WHERE NOT EXISTS (SELECT 1 FROM conflicting c WHERE c.activity_id = d.activity_id))
+SELECT * FROM tgt t WHERE NOT EXISTS (SELECT 1 FROM accepted a WHERE a.activity_id = t.activity_id)
+UNION ALL SELECT * FROM accepted
+"""
+
 #: Query name -> reference SQL.
 REFERENCE_SQL = {
     "run_kpis": RUN_KPIS,
@@ -1058,4 +1089,6 @@ REFERENCE_SQL = {
     "duplicate_upload_groups": DUPLICATE_UPLOAD_GROUPS,
     "fitness_fatigue_form": FITNESS_FATIGUE_FORM,
     "stage_activities": STAGE_ACTIVITIES,
+    "activity_fact": ACTIVITY_FACT,
+    "fact_incremental_merge": FACT_INCREMENTAL_MERGE,
 }
