@@ -1090,5 +1090,6 @@ REFERENCE_SQL = {
     "fitness_fatigue_form": FITNESS_FATIGUE_FORM,
     "stage_activities": STAGE_ACTIVITIES,
     "activity_fact": ACTIVITY_FACT,
+    "warehouse_build": ACTIVITY_FACT,
     "fact_incremental_merge": FACT_INCREMENTAL_MERGE,
 }
