@@ -111,15 +111,17 @@ def _passes(benchmark: DataFrame) -> list[Column]:
     out = []
     for k in range(passes):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k).orderBy("item_id", "text").collect()
-        shared = benchmark.sparkSession.sparkContext.broadcast([tuple(r) for r in rows])
+        out.append(_search(benchmark.sparkSession.sparkContext.broadcast([tuple(r) for r in rows])))
+    return out
 
-        @F.pandas_udf("array<struct<item_id long, distance int, end int>>")
-        def search(texts: pd.Series, shared=shared) -> pd.Series:
-            find = finder(shared).find
-            return pd.Series([[{"item_id": i, "distance": d, "end": e} for i, d, e in find(t)] for t in texts], dtype=object)
 
-        out.append(search("text"))
-    return out
+def _search(items) -> Column:
+    @F.pandas_udf("array<struct<item_id long, distance int, end int>>")
+    def search(texts: pd.Series) -> pd.Series:
+        find = finder(items).find
+        return pd.Series([[{"item_id": i, "distance": d, "end": e} for i, d, e in find(t)] for t in texts], dtype=object)
+
+    return search("text")
 
 
 def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

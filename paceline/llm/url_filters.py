@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paceline.llm.shared import stored
+
 WILDCARD = "*"
 #: Deeper segments stay together as the last one.
 DEPTH = 6
@@ -53,8 +55,9 @@ def path_templates(pages: DataFrame) -> DataFrame:
     """Adds ``template`` to pages with ``host``, ``path`` and ``good`` (1, 0 or null when unlabelled)."""
     segments = F.filter(F.split("path", "/", DEPTH + 1), lambda s: s != "")
     rows = pages.withColumns({"_segments": segments, "template": F.lit("")})
-    for level in range(DEPTH):
-        rows = rows.withColumn("_segment", F.get("_segments", F.lit(level)))
+    deepest = rows.agg(F.max(F.size("_segments"))).first()[0] or 0
+    for level in range(deepest):
+        rows = stored(rows.withColumn("_segment", F.get("_segments", F.lit(level))), "path_templates")
         parent = ["host", "template"]
         branches = rows.where("_segment is not null and good is not null").groupBy(*parent, "_segment").agg(
             F.count("good").alias("n"), F.sum("good").alias("n_good"))
@@ -63,8 +66,8 @@ def path_templates(pages: DataFrame) -> DataFrame:
         own = branches.where(F.col("n") >= LEAST_LABELS).join(parents, parent).where(apart).select(*parent, "_segment", F.lit(True).alias("_own"))
         rows = rows.join(own, [*parent, "_segment"], "left").withColumn("template", F.when(
             F.col("_segment").isNull(), F.col("template")).otherwise(F.concat(
-                "template", F.lit("/"), F.when(F.col("_own"), F.col("_segment")).otherwise(F.lit(WILDCARD))))).drop("_own")
-    return rows.drop("_segments", "_segment")
+                "template", F.lit("/"), F.when(F.col("_own"), F.col("_segment")).otherwise(F.lit(WILDCARD))))).drop("_own", "_segment")
+    return rows.drop("_segments")
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
@@ -76,7 +79,7 @@ def judge_urls(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
     template of all such pages.  Without any label every template is allowed.
     """
     host, path = host_and_path(F.col("url"))
-    rows = path_templates(pages.select("page_id", "good", host.alias("host"), path.alias("path")))
+    rows = stored(path_templates(pages.select("page_id", "good", host.alias("host"), path.alias("path"))), "path_templates")
     counts = rows.groupBy("host", "template").agg(F.count("good").alias("n"), F.sum("good").alias("n_good"))
     overall = counts.agg(F.coalesce(F.sum("n_good") / F.nullif(F.sum("n"), F.lit(0)), F.lit(1.0)).alias("prior"))
     purity = (F.coalesce("n_good", F.lit(0)) + SMOOTHING * overall.scalar()) / (F.col("n") + SMOOTHING)
