@@ -7,9 +7,9 @@ that many texts hold last, so common passages rarely bring unrelated texts toget
 1. Shingles are counted over all texts; the frequent ones get a later place.
 2. Documents with one set of shingles form a class; classes of equal size and equal
    prefix form a group.  Only groups are joined on prefix shingles.
-3. Links first: in each group, and for each shared shingle, all members are compared with
-   one of them.  This ties large families of copies together by as many comparisons as
-   they have members.
+3. Links first: in each group, and for each shared shingle, members that look alike are
+   compared with a few of them.  This ties large families of copies together by a few comparisons for
+   each member.
 4. Then the rest: groups that share a shingle but hold different components are paired,
    pairs that share too few prefix shingles are ruled out, and the members of what
    remains are compared.  Texts already in one component need no comparison.
@@ -24,7 +24,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,6 +38,8 @@ SIMILAR = 80
 #: A shingle in this many texts is frequent.  The number rises so that at most
 #: ``MOST_FREQUENT`` shingles can be.
 FREQUENT, MOST_FREQUENT = 16, 4_000_000
+#: Texts drawn from each list of a shingle, with which the others are compared first.
+CENTRES = 5
 #: Bits of the filter that spares rows a shuffle.
 FILTER_BITS = 27
 
@@ -121,7 +124,7 @@ def prefixes(docs: DataFrame) -> DataFrame:
                     at = np.searchsorted(frequent, short)
                     grade = np.where(np.append(frequent, 0)[at] == short, grades[at], 0)
                     if grade.any():
-                        first = np.sort(found[np.argsort(grade, kind="stable")[:len(first)]])
+                        first = found[np.argsort(grade, kind="stable")[:len(first)]]
                 rows.append((n, number(found.tobytes()), number(first.tobytes() + n.to_bytes(8, "little")), first.view(np.int64)))
             out = pd.DataFrame(rows, columns=["n_shingles", "text_class", "prefix_group", "prefix"], dtype=object)
             out.insert(0, "doc_id", part["doc_id"].astype(object).where(part["doc_id"].notna(), None).to_numpy())
@@ -130,7 +133,7 @@ def prefixes(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInPandas(cut, "doc_id long, n_shingles long, text_class long, prefix_group long, prefix array<long>")
 
 
-def probably_in(keys: DataFrame, column: str):
+def probably_in(keys: DataFrame, column: str) -> Broadcast:
     """A test for a column of longs that passes all of ``keys`` and few others.
 
     The keys set bits of a filter of fixed size.  It only spares rows a shuffle before an exact join.
@@ -149,7 +152,11 @@ def passing(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 
 def _shared_shingles(groups: DataFrame) -> DataFrame:
-    """(shingle, prefix_group, n_shingles) for prefix shingles that several groups have."""
+    """(shingle, prefix_group, n_shingles, early) for prefix shingles that several groups have.
+
+    The smaller of two similar sets shares one of its early shingles with the other's prefix,
+    since the two must share more of the smaller set than of the larger.
+    """
     each = groups.select("prefix_group", F.explode("prefix").alias("shingle"))
     several = stored(each.groupBy("shingle").agg(F.min("prefix_group").alias("a"), F.max("prefix_group").alias("b"))
                      .where("a <> b").select("shingle"), "shared_shingles")
@@ -160,10 +167,13 @@ def _shared_shingles(groups: DataFrame) -> DataFrame:
             sizes = rows["prefix"].map(len).to_numpy(np.int64)
             shingles = np.concatenate([np.empty(0, np.int64), *rows["prefix"]]).astype(np.int64)
             ok = passing(test.value, shingles)
+            n = rows["n_shingles"].to_numpy(np.int64)
+            place = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            early = place <= np.repeat(n - -(-2 * SIMILAR * n // (100 + SIMILAR)), sizes)
             yield pd.DataFrame({"shingle": shingles[ok], "prefix_group": np.repeat(rows["prefix_group"].to_numpy(), sizes)[ok],
-                                "n_shingles": np.repeat(rows["n_shingles"].to_numpy(), sizes)[ok]})
+                                "n_shingles": np.repeat(n, sizes)[ok], "early": early[ok]})
 
-    rows = groups.select("prefix_group", "n_shingles", "prefix").mapInPandas(kept, "shingle long, prefix_group long, n_shingles long")
+    rows = groups.select("prefix_group", "n_shingles", "prefix").mapInPandas(kept, "shingle long, prefix_group long, n_shingles long, early boolean")
     return stored(rows.join(several, "shingle"), "shared_prefixes")
 
 
@@ -193,8 +203,17 @@ def similar(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series(out, dtype=bool)
 
 
-def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (src, dst) of classes that are similar."""
+def may_link(shared: str, n: str, m: str, outside: Column) -> Column:
+    """Whether sets of ``n`` and ``m`` shingles that share some can still reach the similarity.
+
+    ``outside``: one more than they can share besides.
+    """
+    return F.col(shared) + outside - 1 >= F.ceil((F.col(n) + F.col(m)) * SIMILAR / (100 + SIMILAR) - 1e-6)
+
+
+def _links(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """The pairs (src, dst) of classes whose sets of shingles are similar."""
+    sets = _sets_of(docs, pairs.select(F.explode(F.array("src", "dst")).alias("text_class")).distinct())
     a, b = sets.toDF("src", "a"), sets.toDF("dst", "b")
     return pairs.join(a, "src").join(b, "dst").where(similar("a", "b")).select("src", "dst")
 
@@ -214,18 +233,17 @@ def duplicate_components(docs: DataFrame) -> DataFrame:
     centre = classes.groupBy("prefix_group").agg(F.min("text_class").alias("src"))
     in_group = classes.join(centre, "prefix_group").select("src", F.col("text_class").alias("dst"))
     in_list = lists.join(centre, "prefix_group").select("shingle", "n_shingles", "src")
-    first = in_list.groupBy("shingle").agg(F.min(F.struct("src", "n_shingles")).alias("first"))
-    fits = 100 * F.least("n_shingles", "first.n_shingles") >= SIMILAR * F.greatest("n_shingles", "first.n_shingles")
-    across = in_list.join(first, "shingle").where(fits).select("first.src", F.col("src").alias("dst"))
+    drawn = [F.min(F.struct(F.xxhash64("src", F.lit(i)), F.col("src").alias("dst"), F.col("n_shingles").alias("m"))) for i in range(CENTRES)]
+    centres = in_list.groupBy("shingle").agg(F.array_distinct(F.array(*drawn)).alias("c")).select("shingle", F.explode("c").alias("c"))
+    across = in_list.join(centres.select("shingle", "c.dst", "c.m"), "shingle").groupBy("src", "dst", "n_shingles", "m") \
+        .agg(F.count(F.lit(1)).alias("shared")).where(20 * F.col("shared") >= F.greatest("n_shingles", "m")).select(
+            F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
     pairs = stored(in_group.unionByName(across).where("src <> dst").distinct(), "first_pairs")
-
-    met = lists.select("prefix_group").distinct().join(classes, "prefix_group").select("text_class")
-    sets = _sets_of(docs, met.unionByName(in_group.where("src <> dst").select(F.explode(F.array("src", "dst")).alias("text_class"))).distinct())
-    links = stored(_links(pairs, sets), "first_links")
+    links = stored(_links(pairs, docs), "first_links")
     known = connected_components(links).toDF("text_class", "component")
     placed = stored(classes.join(known, "text_class", "left").withColumn("component", F.coalesce("component", "text_class")), "first_components")
 
-    links = links.unionByName(stored(_links(_open_pairs(lists, placed), sets), "more_links"))
+    links = links.unionByName(stored(_links(stored(_open_pairs(lists, placed), "open_pairs"), docs), "more_links"))
     named = connected_components(links).toDF("text_class", "component")
     final = stored(classes.join(named, "text_class", "left").select(
         "text_class", "least_id", F.coalesce("component", "text_class").alias("component")), "components")
@@ -237,22 +255,21 @@ def duplicate_components(docs: DataFrame) -> DataFrame:
 def _open_pairs(lists: DataFrame, placed: DataFrame) -> DataFrame:
     """Pairs of classes in different components that may be similar by what their groups share."""
     parts = placed.select("prefix_group", "component").distinct()
-    rows = lists.join(parts, "prefix_group")
+    rows = lists.join(parts, "prefix_group").select("shingle", "prefix_group", "n_shingles", "component", "early")
     mixed = rows.groupBy("shingle").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a <> b").select("shingle")
     rows = stored(rows.join(mixed, "shingle", "left_semi"), "mixed_lists")
-    a, b = rows.toDF("shingle", "g", "n", "c"), rows.toDF("shingle", "h", "m", "d")
-    near = (F.col("c") < F.col("d")) & (100 * F.least("n", "m") >= SIMILAR * F.greatest("n", "m"))
+    a, b = rows.where("early").toDF("shingle", "g", "n", "c", "_"), rows.toDF("shingle", "h", "m", "d", "early")
+    smaller = (F.col("n") < F.col("m")) | (F.col("n") == F.col("m")) & ((F.col("c") < F.col("d")) | ~F.col("early"))
+    near = (F.col("c") != F.col("d")) & smaller & (100 * F.least("n", "m") >= SIMILAR * F.greatest("n", "m"))
     shared = a.join(b, "shingle").where(near).groupBy("g", "n", "c", "h", "m", "d").agg(F.count(F.lit(1)).alias("shared"))
-    # Beyond the prefixes at most the rest of the larger set is shared.
-    least = F.ceil((F.col("n") + F.col("m")) * SIMILAR / (100 + SIMILAR) - 1e-6)
-    rest = F.ceil(F.greatest("n", "m") * SIMILAR / 100) - 1
-    open_groups = shared.where(F.col("shared") + rest >= least).select("g", "c", "h", "d")
+    # Beyond its early shingles, at most the rest of the smaller set is shared.
+    open_groups = shared.where(may_link("shared", "n", "m", F.ceil(F.col("n") * 2 * SIMILAR / (100 + SIMILAR) - 1e-6))).select("g", "c", "h", "d")
     several = placed.groupBy("prefix_group").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a <> b")
     own = parts.join(several.select("prefix_group"), "prefix_group").toDF("g", "c")
     within = own.join(own.toDF("g", "d"), "g").where("c < d").select("g", "c", F.col("g").alias("h"), "d")
     members = placed.select("prefix_group", "component", "text_class")
     return (open_groups.unionByName(within).join(members.toDF("g", "c", "src"), ["g", "c"])
-            .join(members.toDF("h", "d", "dst"), ["h", "d"]).select("src", "dst").distinct())
+            .join(members.toDF("h", "d", "dst"), ["h", "d"]).select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct())
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
