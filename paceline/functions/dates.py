@@ -43,7 +43,7 @@ def iso_wall_clock(text: Column | str) -> Column:
     Text that is not a timestamp gives NULL.
     """
     text = F.trim(_c(text))
-    local = F.regexp_replace(text, r"(Z|z|[+-]\d{2}(:?\d{2})?)$", "")
+    local = F.regexp_replace(text, r"(:\d{2}(?:\.\d+)?)\s*(?:Z|z|[+-]\d{2}(?::?\d{2})?)$", "$1")
     return local.try_cast("timestamp_ntz")
 
 

@@ -43,10 +43,11 @@ def calorie_features(fact: DataFrame) -> tuple[DataFrame, list[str]]:
 
 def fit_calorie_model(labelled: DataFrame, seed: int = 7) -> PipelineModel:
     df, names = calorie_features(labelled)
+    n_types = df.select(F.count_distinct("type_label")).first()[0]  # a tree needs a bin for each type
     stages = [StringIndexer(inputCol="type_label", outputCol="type_idx", handleInvalid="keep"),
               VectorAssembler(inputCols=[*names, "type_idx"], outputCol="features"),
               GBTRegressor(featuresCol="features", labelCol="calories", maxIter=40, maxDepth=5,
-                           maxBins=64, seed=seed)]
+                           maxBins=max(64, n_types + 1), seed=seed)]
     return Pipeline(stages=stages).fit(df)
 
 
@@ -75,7 +76,7 @@ def fit_type_model(labelled: DataFrame, seed: int = 7) -> tuple[list[str], Pipel
     indexer = StringIndexer(inputCol="label_text", outputCol="label", handleInvalid="skip").fit(df)
     stages = [VectorAssembler(inputCols=names, outputCol="features"),
               RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=60,
-                                     maxDepth=12, maxBins=64, seed=seed)]
+                                     maxDepth=12, maxBins=max(64, n_types + 1), seed=seed)]
     return list(indexer.labelsArray[0]), Pipeline(stages=stages).fit(indexer.transform(df))
 
 

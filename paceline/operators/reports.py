@@ -194,6 +194,10 @@ def run_progression(fact: DataFrame) -> DataFrame:
     elev = _sum("elevation_gain_m")
     pace = _mean("pace_min_per_km")
     hr = _mean("average_heart_rate")
+    # Sums by sums, divided once: a mean cut to 8 places could miss an exact half.
+    count = lambda c: F.count(c).cast("decimal(8,0)")
+    total = lambda c: _sum(c).cast("decimal(21,8)")
+    hr_pace = ratio(total("average_heart_rate") * count("pace_min_per_km"), total("pace_min_per_km") * count("average_heart_rate"))
     climb = ratio(elev, km)
     tap = pace + ratio(climb, F.lit(100))
     weekly = (fact.where(F.col("is_run"))
@@ -209,7 +213,7 @@ def run_progression(fact: DataFrame) -> DataFrame:
                    F.round(exact(F.max("elevation_gain_m")), 2).alias("climb_max"),
                    F.round(climb, 2).alias("climb"),
                    F.round(tap, 2).alias("tap"),
-                   F.round(ratio(hr, pace), 2).alias("hr_pace"),
+                   F.round(hr_pace, 2).alias("hr_pace"),
                    F.round(ratio(hr, tap), 2).alias("hr_tap")))
     order = Window.partitionBy("athlete_id").orderBy(F.col("week_start_date").asc_nulls_last())
     w4, w8 = order.rowsBetween(-3, 0), order.rowsBetween(-7, 0)

@@ -69,10 +69,11 @@ def commute_summary(fact: DataFrame) -> DataFrame:
 
 def monthly_active_athletes(fact: DataFrame) -> DataFrame:
     """Distinct active athletes, activities and runners per calendar month."""
-    return (_dated(fact).groupBy(month_start("activity_date").alias("month_start_date"))
-            .agg(F.count_distinct("athlete_id").alias("active_athletes"),
-                 F.count(F.lit(1)).alias("activity_count"),
-                 F.count_distinct(F.when(_is_run(), F.col("athlete_id"))).alias("runners")))
+    athletes = _dated(fact).groupBy(month_start("activity_date").alias("month_start_date"), "athlete_id").agg(
+        F.count(F.lit(1)).alias("n"), F.coalesce(F.bool_or(_is_run()), F.lit(False)).alias("runs"))
+    return athletes.groupBy("month_start_date").agg(
+        F.count("athlete_id").alias("active_athletes"), F.sum("n").alias("activity_count"),
+        F.count(F.when(F.col("runs"), F.col("athlete_id"))).alias("runners"))
 
 
 #: Sketch size of the active-athlete estimate: 2^14 registers, about 0.8%
@@ -107,11 +108,14 @@ def activity_rollup(fact: DataFrame) -> DataFrame:
     and grand-total levels in one result."""
     rows = _dated(fact).withColumns({"activity_year": F.year("activity_date"),
                                      "activity_month_number": F.month("activity_date")})
-    agg = (rows.rollup("athlete_id", "activity_year", "activity_month_number", "activity_type")
+    levels = ["athlete_id", "activity_year", "activity_month_number", "activity_type"]
+    finest = rows.groupBy(*levels).agg(F.count(F.lit(1)).alias("n"), _km().alias("km"),
+                                       F.sum(F.col("moving_time_seconds").cast("long")).alias("secs"))
+    agg = (finest.rollup(*levels)
            .agg(F.bit_count(F.grouping_id()).cast("int").alias("grouping_level"),
-                F.count(F.lit(1)).alias("activity_count"),
-                r2(_km()).alias("total_distance_km"),
-                r2(hours(F.sum(F.col("moving_time_seconds").cast("long"))))
+                F.sum("n").alias("activity_count"),
+                r2(F.sum("km")).alias("total_distance_km"),
+                r2(hours(F.sum("secs")))
                 .alias("total_moving_time_hours")))
     return agg.select("grouping_level", "athlete_id", "activity_year", "activity_month_number",
                       "activity_type", "activity_count", "total_distance_km",

@@ -15,7 +15,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paceline.operators import checks, reports, staging, trends, warehouse
+from paceline.operators import checks, patterns, reports, staging, trends, warehouse
 
 #: Reports published after a build: name -> function of (fact).
 FACT_REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
@@ -39,6 +39,25 @@ FACT_REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "year_to_date_distance": trends.year_to_date_distance,
     "acute_chronic_load": trends.acute_chronic_load,
     "personal_records": trends.personal_records,
+    "start_time_punchcard": trends.start_time_punchcard,
+    "distance_histogram": trends.distance_histogram,
+    "commute_summary": trends.commute_summary,
+    "cohort_retention": trends.cohort_retention,
+    "inactive_athletes": trends.inactive_athletes,
+    "activity_rollup": trends.activity_rollup,
+    "year_over_year_monthly": trends.year_over_year_monthly,
+    "race_time_predictions": trends.race_time_predictions,
+    "best_weeks": trends.best_weeks,
+    "monthly_distance_leaderboard": trends.monthly_distance_leaderboard,
+    "athlete_distance_percentiles": trends.athlete_distance_percentiles,
+    "fitness_fatigue_form": trends.fitness_fatigue_form,
+    "training_monotony_strain": trends.training_monotony_strain,
+    "weekly_ramp_flags": trends.weekly_ramp_flags,
+    "pace_trend_slope": trends.pace_trend_slope,
+    "activity_streaks": patterns.activity_streaks,
+    "weekly_run_streaks": patterns.weekly_run_streaks,
+    "activity_sessions": patterns.activity_sessions,
+    "gear_mileage_milestones": patterns.gear_mileage_milestones,
 }
 
 

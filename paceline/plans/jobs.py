@@ -17,11 +17,11 @@ from paceline.plans import build, loads
 from paceline.session import run_folder
 from paceline.sources import api, export_csv
 from paceline.sources.raw_store import RawStore
-from paceline.sources.tables import read_api_batches, read_exports, read_raw, spread, table_path
+from paceline.sources.tables import read_api_batches, read_exports, read_raw, table_path
 
 
 def raw_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_raw(spark, table_path(data_dir, "raw_activities")))
+    return read_raw(spark, table_path(data_dir, "raw_activities"))
 
 
 def staged(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,11 +156,11 @@ def activity_type_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- loads
 
 def _batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_api_batches(spark, table_path(data_dir, "api_batches")))
+    return read_api_batches(spark, table_path(data_dir, "api_batches"))
 
 
 def _exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_exports(spark, table_path(data_dir, "export_csvs")))
+    return read_exports(spark, table_path(data_dir, "export_csvs"))
 
 
 def _store(spark: SparkSession, data_dir: str, run: str) -> RawStore:
@@ -380,9 +380,9 @@ SAMPLE_SEED = 20240105
 
 def stratified_activity_sample(spark: SparkSession, data_dir: str, seed: int = SAMPLE_SEED) -> DataFrame:
     """One percent of every activity type, drawn by a seeded hash of each raw row's
-    storage position (file and row index), so repeated rows are distinct draws."""
-    raw = spread(read_raw(spark, table_path(data_dir, "raw_activities")).select(
-        "*", F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("row_key")))
+    content, so that the same rows give the same sample wherever they are stored."""
+    raw = read_raw(spark, table_path(data_dir, "raw_activities"))
+    raw = raw.withColumn("row_key", F.xxhash64(*raw.columns))
     f = warehouse.activity_fact(staging.stage_activities(raw), keep=["row_key"])
     return trends.stratified_sample(f, "row_key", seed).select(
         "activity_id", "athlete_id", "activity_type", "activity_date", "distance_km",

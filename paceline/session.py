@@ -68,6 +68,8 @@ def shared_root(spark: SparkSession) -> str:
             root = None
     if not root:
         root = _conf(spark, "spark.sql.warehouse.dir") or "spark-warehouse"
+        if is_local(root) and not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     return root.rstrip("/")
 
 

@@ -30,12 +30,11 @@ def distinct_files(batches: DataFrame) -> DataFrame:
 def _element_count() -> Column:
     """Elements of the outermost JSON array; NULL for anything that is not an array.
 
-    Spark's JSON functions stop reading at the end of the first value, so a
-    body must also end with the closing bracket: text after the array (or a
-    write cut off inside it) makes the file malformed.
+    Spark's JSON functions stop reading at the end of the first value.  In brackets of its own, a body
+    is the one element of a longer array only if nothing follows its value.
     """
-    body = F.trim(F.col("body"), F.lit(WHITE_SPACE))
-    return F.when(body.endswith("]"), F.json_array_length(body)).cast("long")
+    whole = F.json_array_length(F.concat(F.lit("["), F.col("body"), F.lit("]"))) == 1
+    return F.when(whole, F.json_array_length("body")).cast("long")
 
 
 def api_file_validation(batches: DataFrame) -> DataFrame:

@@ -14,23 +14,6 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan over the session's parallelism when it yields fewer
-    partitions than that.
-
-    A table stored as a few large row groups is read by a few tasks, and every
-    later row-wise step (date parsing, JSON and CSV parsing) would run there.
-    Tables of many files already split finely and are left as they are.
-    """
-    spark = df.sparkSession
-    try:
-        target = spark.sparkContext.defaultParallelism
-        current = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    return df.repartition(target) if current < target else df
-
-
 def read_raw(spark: SparkSession, location: str | Sequence[str]) -> DataFrame:
     """Scan the raw activity table (one or more Parquet locations)."""
     paths = [location] if isinstance(location, str) else list(location)

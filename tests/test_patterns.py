@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paceline.operators import patterns, staging, trends, warehouse
+from paceline.operators.components import connected_components
 from tests.rows import raw_frame, raw_row
 
 T0 = datetime(2024, 3, 1, 5, 0, 0)
@@ -136,7 +137,7 @@ def test_duplicate_uploads_and_groups(spark, sample):
 
 def test_connected_components_chain(spark):
     edges = spark.createDataFrame([(5, 3), (3, 9), (9, 1), (20, 21)], "src long, dst long")
-    comp = {r.node: r.component for r in patterns.connected_components(spark, edges).collect()}
+    comp = {r.node: r.component for r in connected_components(edges).collect()}
     assert comp == {5: 1, 3: 1, 9: 1, 1: 1, 20: 20, 21: 20}
 
 
