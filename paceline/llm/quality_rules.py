@@ -102,7 +102,10 @@ def passes(policy: str) -> Column:
 
 def keep_good(docs: DataFrame, policy: str = "web-1", text: str = "text") -> DataFrame:
     """The documents that pass a policy, with their own columns."""
-    return with_failures(measured(docs, text)).where(passes(policy)).select("row.*")
+    # Spark moves a filter below what it depends on and would repeat all measures for each mention;
+    # it leaves one that needs a row's number in place.
+    ledger = with_failures(measured(docs, text)).withColumn("_number", F.monotonically_increasing_id())
+    return ledger.where(passes(policy) & (F.col("_number") >= 0)).select("row.*")
 
 
 def ablations(ledger: DataFrame, policy: str) -> DataFrame:
