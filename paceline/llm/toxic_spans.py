@@ -19,8 +19,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Documents of each class that the model is fitted on, and their greatest length.
-SAMPLE, SAMPLE_CHARS = 1500, 15_000
+#: Most clean and toxic documents that the model is fitted on, and their greatest length.
+SAMPLE, SAMPLE_CHARS = (2000, 1000), 5_000
+#: Chains whose probabilities are computed at a time while fitting.
+PART = 2000
 #: Words in one chain; longer texts are several chains.
 CHAIN = 64
 #: Toxic features that each toxic document should hold.
@@ -163,7 +165,8 @@ def fit(texts: list[str], toxic: list[bool], rounds: int = 40) -> ToxicModel | N
     weights[0] = -3.0
     for _ in range(rounds):  # AdaGrad on the penalised likelihood
         emission = np.bincount(flat[:, 0], weights[flat[:, 1]], minlength=len(numbers))
-        expected, expected_pairs = marginals(emission[tokens], used, change)
+        parts = [marginals(emission[tokens[i:i + PART]], used[i:i + PART], change) for i in range(0, len(tokens), PART)]
+        expected, expected_pairs = np.concatenate([p[0] for p in parts]), sum(p[1] for p in parts)
         by_token = seen - np.bincount(tokens[used], expected[used], minlength=len(numbers))
         slope = np.bincount(flat[:, 1], by_token[flat[:, 0]], minlength=len(names)) - 0.1 * weights
         squares += slope**2
@@ -172,7 +175,7 @@ def fit(texts: list[str], toxic: list[bool], rounds: int = 40) -> ToxicModel | N
         change_squares += slope**2
         change += 0.3 * slope / np.sqrt(change_squares)
     model = ToxicModel({f: w for f, k in names.items() if abs(w := float(weights[k])) > 1e-3 or not f}, change, np.zeros(3))
-    x = summary(model.tokens(words))
+    x = np.concatenate([summary(model.tokens(words[i:i + 200])) for i in range(0, len(words), 200)])
     for _ in range(25):  # Newton steps with a small penalty
         p = 1 / (1 + np.exp(-np.clip(x @ model.score, -30, 30)))
         curve = (x * (p * (1 - p))[:, None]).T @ x + 0.05 * np.eye(3)
@@ -181,13 +184,13 @@ def fit(texts: list[str], toxic: list[bool], rounds: int = 40) -> ToxicModel | N
 
 
 def trained_model(labelled: DataFrame) -> ToxicModel | None:
-    """A model from ``labelled`` (text, toxic), fitted on at most ``SAMPLE`` documents of each class.
+    """A model from ``labelled`` (text, toxic), fitted on at most ``SAMPLE`` documents.
 
     They are those with the smallest hashes of their text, without very long ones.
     """
     rows = labelled.where((F.length("text") <= SAMPLE_CHARS) & F.col("toxic").isin(0, 1)).select("text", "toxic").distinct()
     sample = [r for label in (0, 1) for r in rows.where(F.col("toxic") == label)
-              .orderBy(F.xxhash64("text"), "text").limit(SAMPLE).collect()]
+              .orderBy(F.xxhash64("text"), "text").limit(SAMPLE[label]).collect()]
     return fit([r.text for r in sample], [r.toxic == 1 for r in sample])
 
 
