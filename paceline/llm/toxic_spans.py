@@ -11,8 +11,10 @@ is a logistic function of its expected number of toxic tokens and its most likel
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import defaultdict
+from collections.abc import Iterable
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -39,25 +41,43 @@ def features(word: str) -> list[str]:
     return [f"={w}"] + [f"^{w[:n]}" for n in (3, 4, 5, 6) if len(w) > n] + [f"{w[-3:]}$"] * (len(w) > 3)
 
 
-def _toxic_features(toxic: list[set[str]], clean: list[set[str]]) -> set[str]:
-    counts, others = Counter(f for d in toxic for f in d), Counter(f for d in clean for f in d)
-    n_toxic, n_clean = len(toxic), len(clean)
-    good = {f for f, n in counts.items() if n >= 3 and n / n_toxic > RATIO * (others[f] + 0.5) / (n_clean + 1)}
+class WordFeatures:
+    """The features of numbered words, as numbers too."""
+
+    def __init__(self, words: Iterable[str]):
+        numbers: dict[str, int] = {}
+        each = [[numbers.setdefault(f, len(numbers)) for f in features(w)] for w in words]
+        self.names = list(numbers)
+        self.sizes = np.array([len(e) for e in each], dtype=np.int64)
+        self.flat = np.fromiter(chain.from_iterable(each), np.int64, int(self.sizes.sum()))
+        self.starts = np.cumsum(self.sizes) - self.sizes
+
+    def of(self, words: np.ndarray) -> np.ndarray:
+        """The different features of a document, given the numbers of its words."""
+        words = np.unique(words)
+        sizes = self.sizes[words]
+        at = np.arange(sizes.sum()) + np.repeat(self.starts[words] - (np.cumsum(sizes) - sizes), sizes)
+        return np.unique(self.flat[at])
+
+
+def _toxic_features(toxic: list[np.ndarray], counts: np.ndarray, others: np.ndarray, n_clean: int, names: list[str]) -> list[int]:
+    """Features that mark toxic documents; ``counts`` and ``others``: toxic and clean documents with each feature."""
+    good = (counts >= 3) & (counts / len(toxic) > RATIO * (others + 0.5) / (n_clean + 1))
     holders = defaultdict(list)
     for i, d in enumerate(toxic):
-        for f in d & good:
+        for f in d[good[d]].tolist():
             holders[f].append(i)
-    need, chosen = np.full(n_toxic, COVER), set()
+    need, chosen = np.full(len(toxic), COVER), []
     gain = {f: len(h) for f, h in holders.items()}
     while gain:
-        f = max(gain, key=lambda x: (gain[x], x))
+        f = max(gain, key=lambda x: (gain[x], names[x]))
         now = int((need[holders[f]] > 0).sum())
         if now < gain[f]:  # gains only fall, so the largest is looked at again
             gain[f] = now
             if now < 3:
                 del gain[f]
             continue
-        chosen.add(f)
+        chosen.append(f)
         need[holders[f]] -= 1
         del gain[f]
     return chosen
@@ -142,19 +162,27 @@ def fit(texts: list[str], toxic: list[bool], rounds: int = 40) -> ToxicModel | N
     y = np.array(toxic, dtype=bool)
     if not len(y) or y.all() or not y.any():
         return None
-    words = [t.split() for t in texts]
     numbers: dict[str, int] = {}
-    ids = [np.array([numbers.setdefault(w, len(numbers)) for w in d], dtype=np.int64) for d in words]
-    by_word = [features(w) for w in numbers]
-    docs = [{f for w in set(d.tolist()) for f in by_word[w]} for d in ids]
-    common = Counter(f for d in docs for f in d)
-    by_word = [[f for f in fs if common[f] >= 3] for fs in by_word]
-    telling = _toxic_features([d for d, t in zip(docs, y) if t], [d for d, t in zip(docs, y) if not t])
-    marked = np.array([any(f in telling for f in fs) for fs in by_word] or [False])
+    ids = [np.array([numbers.setdefault(w, len(numbers)) for w in t.split()], dtype=np.int64) for t in texts]
+    known = WordFeatures(numbers)
+    counts, holders = np.zeros((2, len(known.names)), dtype=np.int64), []
+    for d, t in zip(ids, y.astype(int)):
+        found = known.of(d)
+        counts[t, found] += 1
+        if t:
+            holders.append(found)
+    telling = np.zeros(len(known.names), dtype=bool)
+    telling[_toxic_features(holders, counts[1], counts[0], int((~y).sum()), known.names)] = True
+    word_of = np.repeat(np.arange(len(numbers)), known.sizes)
+    marked = np.zeros(len(numbers), dtype=bool)
+    marked[word_of[telling[known.flat]]] = True
     labels, used, _ = _chains([marked[d] & t if len(d) else np.empty(0, bool) for d, t in zip(ids, y)])
     tokens, _, _ = _chains(ids)
-    names: dict[str, int] = {"": 0}
-    flat = np.array([(k, names.setdefault(f, len(names))) for k, fs in enumerate(by_word) for f in ["", *fs]])
+    # Rows of (word, feature); feature 0 is one that all words have, rare ones are left out.
+    usual = counts.sum(axis=0)[known.flat] >= 3
+    flat = np.stack([np.append(np.arange(len(numbers)), word_of[usual]),
+                     np.append(np.zeros(len(numbers), np.int64), known.flat[usual] + 1)], axis=1)
+    names = ["", *known.names]
     weights, change = np.zeros(len(names)), np.zeros((2, 2))
     pairs = np.zeros((2, 2))
     for a in (0, 1):
@@ -174,8 +202,8 @@ def fit(texts: list[str], toxic: list[bool], rounds: int = 40) -> ToxicModel | N
         slope = pairs - expected_pairs - 0.1 * change
         change_squares += slope**2
         change += 0.3 * slope / np.sqrt(change_squares)
-    model = ToxicModel({f: w for f, k in names.items() if abs(w := float(weights[k])) > 1e-3 or not f}, change, np.zeros(3))
-    x = np.concatenate([summary(model.tokens(words[i:i + 200])) for i in range(0, len(words), 200)])
+    model = ToxicModel({f: w for f, w in zip(names, weights.tolist()) if abs(w) > 1e-3 or not f}, change, np.zeros(3))
+    x = np.concatenate([summary(model.tokens([t.split() for t in texts[i:i + 200]])) for i in range(0, len(texts), 200)])
     for _ in range(25):  # Newton steps with a small penalty
         p = 1 / (1 + np.exp(-np.clip(x @ model.score, -30, 30)))
         curve = (x * (p * (1 - p))[:, None]).T @ x + 0.05 * np.eye(3)
