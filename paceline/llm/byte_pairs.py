@@ -15,11 +15,12 @@ from functools import lru_cache
 
 import numpy as np
 
-from paceline.llm.chunk_ids import ChunkIds
+from paceline.llm.chunk_ids import ChunkIds, in_a_row
 
 SPACE = "\t-\r \x85\xa0  -     　"
 #: White space and the characters after it.
 CHUNK = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
+BLANK = re.compile(f"[{SPACE}]")
 #: Texts with these are encoded whole: their kind differs between pattern libraries.
 UNSURE = re.compile("[\x1c-\x1f᠎​﻿]")
 
@@ -33,7 +34,22 @@ class ByteChunks:
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.chunks = ChunkIds(lambda chunks: [e.ids for e in self.tokenizer.encode_batch(chunks, add_special_tokens=False)])
+        vocabulary = self.tokenizer.get_vocab()
+        self.sizes = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)  # bytes of each token: one for each character of its name
+        self.sizes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self.chunks = ChunkIds(self._new)
+
+    def _new(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of new chunks.  They are joined to texts that are cut between them, which is faster than each alone."""
+        texts, closed = [], True
+        for c in chunks:
+            if closed or not BLANK.match(c):
+                texts.append([])
+            texts[-1].append(c)
+            closed = BLANK.match(c[-1])
+        ids, _ = in_a_row([e.ids for e in self.tokenizer.encode_batch_fast(list(map("".join, texts)), add_special_tokens=False)])
+        ends = np.cumsum([len(c.encode()) for c in chunks])
+        return ids, np.diff(np.searchsorted(np.cumsum(self.sizes[ids]), ends) + 1, prepend=0)
 
     def whole(self, text: str) -> np.ndarray:
         return np.asarray(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=np.uint32)

@@ -8,17 +8,24 @@ from itertools import chain
 import numpy as np
 
 #: Chunks remembered; beyond them the memory starts anew.
-REMEMBERED = 1_200_000
+REMEMBERED = 700_000
 #: Chunks looked up at a time.
 GROUP = 1 << 18
 
 
+def in_a_row(encoded: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """Lists of ids as one array, and their sizes."""
+    sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
+    return np.fromiter(chain.from_iterable(encoded), np.uint32, int(sizes.sum())), sizes
+
+
 class ChunkIds:
     """Looks up chunks in flat arrays and encodes the ones it has not met."""
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]],
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]],
                  known: tuple[list[str], np.ndarray, np.ndarray] | None = None):
-        """``known``: chunks with their ids in a row and where each chunk's ids end."""
+        """``encode``: the ids of some chunks in a row, and how many each chunk has.
+        ``known``: chunks with their ids in a row and where each chunk's ids end."""
         self.encode = encode
         self.known = known or ([], np.empty(0, np.int64), np.empty(0, np.uint32))
         self._forget()
@@ -33,13 +40,13 @@ class ChunkIds:
     def _learn(self, chunks: list[str]) -> None:
         for at in range(0, len(chunks), 8192):
             part = chunks[at:at + 8192]
-            encoded = self.encode(part)
+            ids, sizes = self.encode(part)
             n = len(self.numbers)
             first = self.ends[n]
-            ends = first + np.cumsum(np.fromiter(map(len, encoded), np.int64, len(encoded)))
+            ends = first + np.cumsum(sizes)
             if ends[-1] > len(self.ids):
                 self.ids = np.concatenate([self.ids, np.empty(max(len(self.ids), ends[-1] - len(self.ids)), np.uint32)])
-            self.ids[first:ends[-1]] = np.fromiter(chain.from_iterable(encoded), np.uint32, ends[-1] - first)
+            self.ids[first:ends[-1]] = ids
             self.ends[n + 1:n + 1 + len(part)] = ends
             self.numbers.update(zip(part, range(n, n + len(part))))
 

@@ -15,6 +15,7 @@ model's own library; both ways give the same ids.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -22,7 +23,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paceline.llm.chunk_ids import ChunkIds
+from paceline.llm.chunk_ids import ChunkIds, in_a_row
+from paceline.llm.shared import stored
 
 SPACE = "▁"
 #: A word with the spaces before it, or spaces at the end.
@@ -50,7 +52,8 @@ def common_words(texts: DataFrame, most: int = WORDS) -> DataFrame:
     """The words that occur most often in ``text``, at most ``most`` of them."""
     counts = (texts.select(F.explode(F.split("text", " ")).alias("w")).groupBy("w").agg(F.count(F.lit(1)).alias("n"))
               .where((F.col("n") > 1) & (F.col("w") != "") & (F.length("w") < LONGEST))
-              .withColumn("grade", F.floor(8 * F.log2("n")))).persist()
+              .withColumn("grade", F.floor(8 * F.log2("n"))))
+    counts = stored(counts, "word_counts")
     grades = counts.groupBy("grade").count().orderBy(F.desc("grade")).collect()  # a few hundred at any size
     total, least = 0, float("inf")
     for grade, n in grades:
@@ -93,17 +96,34 @@ def word_ids(words: DataFrame, pieces: DataFrame, first_byte: int) -> DataFrame:
     return lattice.withColumn("cuts", F.expr(MERGE)).select("word", F.expr(IDS.format(first_byte=first_byte)).alias("ids"))
 
 
+def packed_words(words: DataFrame) -> tuple[str, np.ndarray, np.ndarray]:
+    """(word, ids) rows as the words joined by spaces, their ids in a row, and where each word's ids end.
+
+    Tasks pack the rows, so the driver holds a few megabytes, not an object for each word.
+    """
+    def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            if len(rows):
+                ids, sizes = in_a_row(rows["ids"].tolist())
+                yield pd.DataFrame({"words": [" ".join(rows["word"])], "ids": [ids.tobytes()], "sizes": [sizes.tobytes()]})
+
+    rows = words.mapInPandas(packed, "words string, ids binary, sizes binary").collect()
+    sizes = np.frombuffer(b"".join(r.sizes for r in rows), np.int64)
+    return " ".join(r.words for r in rows), np.frombuffer(b"".join(r.ids for r in rows), np.uint32), np.cumsum(sizes)
+
+
 class PieceCodec:
-    """Encodes and decodes in a task; ``common`` holds the words of the lattice."""
+    """Encodes and decodes in a task; ``common`` is what ``packed_words`` returns."""
 
     def __init__(self, model_file: str, common):
         self.model = processor(model_file)
-        self.words = ChunkIds(self._rare, common)
+        words, ids, ends = common
+        self.words = ChunkIds(self._rare, (words.split(" ") if words else [], ids, ends))
         pieces = [self.model.id_to_piece(i) for i in range(self.model.vocab_size())]
         self.bytes = [bytes([int(p[3:5], 16)]) if self.model.is_byte(i) else p.replace(SPACE, " ").encode() for i, p in enumerate(pieces)]
 
-    def _rare(self, words: list[str]) -> list[list[int]]:
-        return self.model.encode([w[1:].replace(SPACE, " ") if len(w) > 1 else "" for w in words], num_threads=1)
+    def _rare(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        return in_a_row(self.model.encode([w[1:].replace(SPACE, " ") if len(w) > 1 else "" for w in words], num_threads=1))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         return list(self.words.of_texts(WORD.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts))
@@ -127,10 +147,8 @@ def encoded(docs: DataFrame, model_file: str, most: int = WORDS) -> DataFrame:
     """
     spark = docs.sparkSession
     first_byte = processor(model_file).piece_to_id("<0x00>")
-    table = word_ids(common_words(docs.select("text"), most), piece_table(spark, model_file), first_byte).toPandas()  # at most ``most`` words
-    sizes = np.array([len(i) for i in table["ids"]], dtype=np.int64)
-    ids = np.concatenate([np.empty(0, np.int64), *table["ids"]]).astype(np.uint32)
-    common = spark.sparkContext.broadcast((table["word"].tolist(), ids, np.cumsum(sizes)))
+    table = word_ids(common_words(docs.select("text"), most), piece_table(spark, model_file), first_byte)
+    common = spark.sparkContext.broadcast(packed_words(table))  # at most ``most`` words
 
     @F.pandas_udf("ids array<int>, n int, decoded boolean")
     def encode(texts: pd.Series) -> pd.DataFrame:
