@@ -11,8 +11,8 @@ that many texts hold last, so common passages rarely bring unrelated texts toget
    compared with a few of them.  This ties large families of copies together by a few comparisons for
    each member.
 4. Then the rest: groups that share a shingle but hold different components are paired,
-   pairs that share too few prefix shingles are ruled out, and the members of what
-   remains are compared.  Texts already in one component need no comparison.
+   pairs whose sketches differ too much or that share too few prefix shingles are ruled
+   out, and the members of what remains are compared.  Texts already in one component need no comparison.
 
 Every link between different components is looked at, so the components are exact.
 """
@@ -42,6 +42,8 @@ FREQUENT, MOST_FREQUENT = 16, 4_000_000
 CENTRES = 5
 #: Bits of the filter that spares rows a shuffle.
 FILTER_BITS = 27
+#: 64-bit numbers in the parity sketch of a set.
+SKETCH = 16
 
 
 def _sets(batches: Iterator[pd.DataFrame], size: int = 500) -> Iterator[tuple[pd.DataFrame, list[np.ndarray]]]:
@@ -101,8 +103,18 @@ def frequent_shingles(docs: DataFrame) -> tuple[int, np.ndarray, np.ndarray]:
     return slice_bits + 32, table["shingle"].to_numpy(np.uint64), np.log2(table["n"].to_numpy(np.float64) + 1).astype(np.uint8)
 
 
+def parity(shingles: np.ndarray) -> np.ndarray:
+    """A bit for each slot of the hash range: whether an odd number of shingles fall into it.
+
+    A shingle that only one of two sets has changes one bit, so two sketches differ in at most as
+    many bits as the sets differ in shingles.
+    """
+    slots = np.bincount((shingles % np.uint64(64 * SKETCH)).astype(np.int64), minlength=64 * SKETCH)
+    return np.packbits((slots & 1).astype(np.uint8)).view(np.int64)
+
+
 def prefixes(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_shingles, text_class, prefix_group, prefix) of each document.  Without words the last three are null."""
+    """(doc_id, n_shingles, text_class, prefix_group, prefix, parity) of each document.  Without words the last four are null."""
     bits, frequent, grades = frequent_shingles(docs)
     shared = docs.sparkSession.sparkContext.broadcast((frequent, np.append(grades, 0).astype(np.uint8)))
 
@@ -116,7 +128,7 @@ def prefixes(docs: DataFrame) -> DataFrame:
             for found in sets:
                 n = len(found)
                 if not n:
-                    rows.append((0, None, None, None))
+                    rows.append((0, None, None, None, None))
                     continue
                 first = found[:n - -(-n * SIMILAR // 100) + 1]
                 if len(frequent):
@@ -125,12 +137,12 @@ def prefixes(docs: DataFrame) -> DataFrame:
                     grade = np.where(np.append(frequent, 0)[at] == short, grades[at], 0)
                     if grade.any():
                         first = found[np.argsort(grade, kind="stable")[:len(first)]]
-                rows.append((n, number(found.tobytes()), number(first.tobytes() + n.to_bytes(8, "little")), first.view(np.int64)))
-            out = pd.DataFrame(rows, columns=["n_shingles", "text_class", "prefix_group", "prefix"], dtype=object)
+                rows.append((n, number(found.tobytes()), number(first.tobytes() + n.to_bytes(8, "little")), first.view(np.int64), parity(found)))
+            out = pd.DataFrame(rows, columns=["n_shingles", "text_class", "prefix_group", "prefix", "parity"], dtype=object)
             out.insert(0, "doc_id", part["doc_id"].astype(object).where(part["doc_id"].notna(), None).to_numpy())
             yield out
 
-    return docs.select("doc_id", "text").mapInPandas(cut, "doc_id long, n_shingles long, text_class long, prefix_group long, prefix array<long>")
+    return docs.select("doc_id", "text").mapInPandas(cut, "doc_id long, n_shingles long, text_class long, prefix_group long, prefix array<long>, parity array<long>")
 
 
 def probably_in(keys: DataFrame, column: str) -> Broadcast:
@@ -211,6 +223,12 @@ def may_link(shared: str, n: str, m: str, outside: Column) -> Column:
     return F.col(shared) + outside - 1 >= F.ceil((F.col(n) + F.col(m)) * SIMILAR / (100 + SIMILAR) - 1e-6)
 
 
+def near_by_parity(p: str, n: str, q: str, m: str) -> Column:
+    """Whether sets of ``n`` and ``m`` shingles with sketches ``p`` and ``q`` can be similar; true without a sketch."""
+    differing = sum((F.bit_count(F.get(p, F.lit(i)).bitwiseXOR(F.get(q, F.lit(i)))) for i in range(SKETCH)), F.lit(0))
+    return F.coalesce((100 + SIMILAR) * differing <= (100 - SIMILAR) * (F.col(n) + F.col(m)), F.lit(True))
+
+
 def _links(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs (src, dst) of classes whose sets of shingles are similar."""
     sets = _sets_of(docs, pairs.select(F.explode(F.array("src", "dst")).alias("text_class")).distinct())
@@ -227,7 +245,8 @@ def duplicate_components(docs: DataFrame) -> DataFrame:
     """
     rows = stored(prefixes(docs), "prefixes")
     classes = stored(rows.where("n_shingles > 0").groupBy("text_class").agg(
-        F.min("doc_id").alias("least_id"), F.first("n_shingles").alias("n_shingles"), F.first("prefix_group").alias("prefix_group")), "text_classes")
+        F.min("doc_id").alias("least_id"), F.first("n_shingles").alias("n_shingles"), F.first("prefix_group").alias("prefix_group"),
+        F.first("parity").alias("parity")), "text_classes")
     groups = rows.where("n_shingles > 0").select("prefix_group", "n_shingles", "prefix").dropDuplicates(["prefix_group"])
     lists = _shared_shingles(groups)
     centre = classes.groupBy("prefix_group").agg(F.min("text_class").alias("src"))
@@ -254,13 +273,16 @@ def duplicate_components(docs: DataFrame) -> DataFrame:
 
 def _open_pairs(lists: DataFrame, placed: DataFrame) -> DataFrame:
     """Pairs of classes in different components that may be similar by what their groups share."""
-    parts = placed.select("prefix_group", "component").distinct()
+    alone = F.when(F.count(F.lit(1)) == 1, F.first("parity"))  # several texts have no common sketch
+    sketches = placed.groupBy("prefix_group", "component").agg(alone.alias("parity"))
+    parts = sketches.select("prefix_group", "component")
     rows = lists.join(parts, "prefix_group").select("shingle", "prefix_group", "n_shingles", "component", "early")
     mixed = rows.groupBy("shingle").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a <> b").select("shingle")
-    rows = stored(rows.join(mixed, "shingle", "left_semi"), "mixed_lists")
-    a, b = rows.where("early").toDF("shingle", "g", "n", "c", "_"), rows.toDF("shingle", "h", "m", "d", "early")
+    rows = stored(rows.join(mixed, "shingle", "left_semi").join(sketches, ["prefix_group", "component"])
+                  .select("shingle", "prefix_group", "n_shingles", "component", "early", "parity"), "mixed_lists")
+    a, b = rows.where("early").toDF("shingle", "g", "n", "c", "_", "p"), rows.toDF("shingle", "h", "m", "d", "early", "q")
     smaller = (F.col("n") < F.col("m")) | (F.col("n") == F.col("m")) & ((F.col("c") < F.col("d")) | ~F.col("early"))
-    near = (F.col("c") != F.col("d")) & smaller & (100 * F.least("n", "m") >= SIMILAR * F.greatest("n", "m"))
+    near = (F.col("c") != F.col("d")) & smaller & (100 * F.least("n", "m") >= SIMILAR * F.greatest("n", "m")) & near_by_parity("p", "n", "q", "m")
     shared = a.join(b, "shingle").where(near).groupBy("g", "n", "c", "h", "m", "d").agg(F.count(F.lit(1)).alias("shared"))
     # Beyond its early shingles, at most the rest of the smaller set is shared.
     open_groups = shared.where(may_link("shared", "n", "m", F.ceil(F.col("n") * 2 * SIMILAR / (100 + SIMILAR) - 1e-6))).select("g", "c", "h", "d")
