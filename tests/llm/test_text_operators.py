@@ -54,6 +54,24 @@ def test_near_duplicates_match_brute_force(docs):
     assert sorted(r.doc_id for r in left.where("doc_id is not null").collect()) == sorted({i for i in label if label[i] == i})
 
 
+def test_sketches_never_differ_more_than_their_sets():
+    r = np.random.default_rng(4)
+    for size in (0, 1, 90, 5000):
+        for changed in (0, 1, 20, 800):
+            same, own, other = (r.integers(0, 2**64, n, dtype=np.uint64) for n in (size, changed, changed // 2))
+            a, b = near_duplicates.parity(np.append(same, own)), near_duplicates.parity(np.append(same, other))
+            assert len(a) == near_duplicates.SKETCH
+            assert sum(int(x).bit_count() for x in (a ^ b).view(np.uint64)) <= len(own) + len(other)
+
+
+def test_chunks_joined_for_encoding_give_the_ids_of_whole_texts():
+    texts = [t or "" for t in ODD] + ["  a", "a  ", "\n\nx\ty \u3000z ", "é ü 日本 語  ", "a" * 5000, " \x1c a", "  \n "]
+    for k in range(len(texts)):
+        order = texts[k:] + texts[:k]
+        fresh = byte_pairs.ByteChunks(BYTE_PAIRS)
+        assert [i.tolist() for i in fresh.encode(order)] == [fresh.whole(t).tolist() for t in order]
+
+
 def test_quality_measures_match_brute_force(docs):
     for r, t in ((r, t) for r, t in zip(quality_rules.rule_ledger(docs).collect(), [x.text or "" for x in docs.collect()])):
         w, windows = WORD.findall(t), {}
