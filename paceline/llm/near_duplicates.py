@@ -88,7 +88,9 @@ def frequent_shingles(docs: DataFrame) -> tuple[int, np.ndarray, np.ndarray]:
             yield slices()
 
     def summed(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        whole = lambda c: np.frombuffer(b"".join(rows[c]), np.uint32)
+        def whole(c: str) -> np.ndarray:
+            return np.frombuffer(b"".join(rows[c]), np.uint32)
+
         found, where, counts = np.unique(whole("once"), return_inverse=True, return_counts=True)
         np.add.at(counts, np.searchsorted(found, whole("again")), whole("more"))
         common = counts >= FREQUENT

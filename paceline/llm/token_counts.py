@@ -9,6 +9,8 @@ in step with an old leaf's start; then the sums above these leaves are updated.
 
 from __future__ import annotations
 
+from itertools import chain
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -18,6 +20,8 @@ from paceline.llm.byte_pairs import CHUNK, encoder
 
 #: Chunks (a word and the white space before it) in a leaf.
 LEAF = 64
+#: Texts whose first trees are built at a time.
+TOGETHER = 500
 
 
 def _leaves(text: str) -> list[str]:
@@ -73,9 +77,22 @@ class CountTree:
             self.levels[k:k + 1] = [row]
 
 
+def _counted(leaves: list[str], tokenizer_file: str) -> np.ndarray:
+    """A (characters, tokens) row for each leaf."""
+    ids = encoder(tokenizer_file).encode(leaves)
+    return np.array([(len(x), len(i)) for x, i in zip(leaves, ids)], dtype=np.int64).reshape(-1, 2)
+
+
+def build_trees(texts: list[str], tokenizer_file: str) -> list[CountTree]:
+    """The trees of some texts.  Their leaves are encoded in one go, so that new words are, too."""
+    leaves = [_leaves(t) for t in texts]
+    rows = _counted(list(chain.from_iterable(leaves)), tokenizer_file)
+    ends = np.cumsum([len(x) for x in leaves], dtype=np.int64).tolist()
+    return [CountTree(rows[end - len(x):end]) for x, end in zip(leaves, ends)]
+
+
 def build_tree(text: str, tokenizer_file: str) -> CountTree:
-    leaves = _leaves(text)
-    return CountTree(np.array([(len(x), len(ids)) for x, ids in zip(leaves, encoder(tokenizer_file).encode(leaves))], dtype=np.int64))
+    return build_trees([text], tokenizer_file)[0]
 
 
 def apply_edit(text: str, tree: CountTree, at: int, removed: int, added: str, tokenizer_file: str) -> tuple[str, int]:
@@ -103,9 +120,7 @@ def apply_edit(text: str, tree: CountTree, at: int, removed: int, added: str, to
         stop += int(rows[end, 0])
         end += 1
     part = new[start:stop + shift]
-    leaves = _leaves(part)
-    counted = np.array([(len(x), len(ids)) for x, ids in zip(leaves, encoder(tokenizer_file).encode(leaves))], dtype=np.int64)
-    tree.replace(first, end, counted.reshape(-1, 2))
+    tree.replace(first, end, _counted(_leaves(part), tokenizer_file))
     return new, len(part)
 
 
@@ -123,14 +138,14 @@ def edited_counts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     @F.pandas_udf("n_before long, n_tokens long, n_chars long, n_encoded long")
     def count(text: pd.Series, edits: pd.Series) -> pd.DataFrame:
         out = []
-        for body, changes in zip(text, edits):
-            body = body or ""
-            tree = build_tree(body, tokenizer_file)
-            before, encoded = tree.tokens, 0
-            for e in changes if changes is not None else ():
-                body, n = apply_edit(body, tree, int(e["at"] or 0), int(e["removed"] or 0), e["added"] or "", tokenizer_file)
-                encoded += n
-            out.append((before, tree.tokens, len(body), encoded))
+        for at in range(0, len(text), TOGETHER):
+            bodies = [t or "" for t in text.iloc[at:at + TOGETHER]]
+            for body, tree, changes in zip(bodies, build_trees(bodies, tokenizer_file), edits.iloc[at:at + TOGETHER]):
+                before, encoded = tree.tokens, 0
+                for e in changes if changes is not None else ():
+                    body, n = apply_edit(body, tree, int(e["at"] or 0), int(e["removed"] or 0), e["added"] or "", tokenizer_file)
+                    encoded += n
+                out.append((before, tree.tokens, len(body), encoded))
         return pd.DataFrame(out, columns=["n_before", "n_tokens", "n_chars", "n_encoded"])
 
     return docs.select("doc_id", count("text", "edits").alias("c")).select("doc_id", "c.*")
