@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paceline.functions import epoch_seconds, format_activity_datetime, iso_wall_clock
@@ -111,6 +111,27 @@ def api_load_counts(validation: DataFrame, taken: DataFrame) -> DataFrame:
                     (F.col("element_count") - ins).cast("long").alias("skipped"))
 
 
+def refetch_windows(files: DataFrame) -> DataFrame:
+    """Periods per athlete whose landed files were unusable and must be fetched again.
+
+    ``files`` is what ``api_file_validation`` returns.  Malformed files without a usable
+    one between them, in order of arrival, form one window; it is named by the last usable
+    file before it, found within a day and carried on from day to day.
+    """
+    place = F.struct("fetched_at", "file_name")
+    usable = F.when(F.col("status") != "malformed", place)
+    rows = files.withColumns({"day": F.to_date("fetched_at"), "usable": usable})
+    so_far = Window.partitionBy("athlete_id", "day").orderBy("fetched_at", "file_name").rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy("athlete_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = rows.groupBy("athlete_id", "day").agg(F.max("usable").alias("last")).select(
+        "athlete_id", "day", F.max("last").over(earlier).alias("carried"))
+    broken = rows.withColumn("before", F.max("usable").over(so_far)).where("usable is null").join(days, ["athlete_id", "day"])
+    return (broken.groupBy("athlete_id", F.coalesce("before", "carried").alias("before"))
+            .agg(F.max(place).alias("last"), F.count(F.lit(1)).alias("malformed_files"))
+            .select("athlete_id", F.col("last.file_name").alias("last_file_name"), F.col("before.fetched_at").alias("fetch_after"),
+                    F.col("last.fetched_at").alias("fetch_until"), "malformed_files"))
+
+
 def high_water_marks(stg: DataFrame) -> DataFrame:
     """Latest start per athlete as a wall clock and as 64-bit epoch seconds (read as UTC)."""
     marks = (stg.where(F.col("activity_datetime").isNotNull())

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paceline.operators import checks, ingest, models, patterns, reports, staging, trends, warehouse
+from paceline.operators import checks, ingest, models, patterns, profiles, reports, staging, trends, warehouse
 from paceline.plans import build, loads
 from paceline.session import run_folder
 from paceline.sources import api, export_csv
@@ -215,6 +215,10 @@ def high_water_marks(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.high_water_marks(stg)
 
 
+def refetch_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.refetch_windows(api.api_file_validation(_batches(spark, data_dir)))
+
+
 def activities_after_mark(spark: SparkSession, data_dir: str) -> DataFrame:
     stg = staged(spark, data_dir)
     ingest.require_any_date(stg)
@@ -374,6 +378,22 @@ def pace_trend_slope(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.pace_trend_slope(fact(spark, data_dir))
 
 
+def heart_rate_zone_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.heart_rate_zone_time(fact(spark, data_dir))
+
+
+def eddington_number(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.eddington_number(fact(spark, data_dir))
+
+
+def year_in_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.year_in_review(fact(spark, data_dir))
+
+
+def gear_retirement_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.gear_retirement_forecast(fact(spark, data_dir), spark.read.parquet(table_path(data_dir, "gear")))
+
+
 #: Seed of the review sample; the same seed and table give the same rows.
 SAMPLE_SEED = 20240105
 
