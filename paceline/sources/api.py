@@ -38,25 +38,36 @@ def _element_count() -> Column:
 
 
 def api_file_validation(batches: DataFrame) -> DataFrame:
-    """Classify each distinct file as a non-empty array, an empty array or malformed."""
-    n = _element_count()
+    """Classify each distinct file as a non-empty array, an empty array or malformed.
+
+    Copies of a file are removed after its elements are counted, so no body is shuffled.
+    """
+    n = F.col("element_count")
     status = F.when(n.isNull(), F.lit(MALFORMED)).when(n == 0, F.lit(EMPTY)).otherwise(F.lit(OK))
-    return distinct_files(batches).select(
-        "file_name", "athlete_id", "fetched_at", status.alias("status"),
-        n.alias("element_count"))
+    counted = batches.select("file_name", "athlete_id", "fetched_at", _element_count().alias("element_count"))
+    return distinct_files(counted).select("file_name", "athlete_id", "fetched_at", status.alias("status"), "element_count")
 
 
 def malformed_files(batches: DataFrame) -> DataFrame:
     """The file rows whose body is not a JSON array (for quarantine)."""
-    return distinct_files(batches).where(_element_count().isNull())
+    return distinct_files(batches.where(_element_count().isNull()))
+
+
+def _all_elements(batches: DataFrame) -> DataFrame:
+    """The elements of every valid file, parsed where it lies; those of copied files are repeated."""
+    arr = F.from_json(F.col("body"), T.ArrayType(T.StringType()))
+    return batches.where(_element_count().isNotNull()).select(
+        "file_name", "athlete_id", "fetched_at", F.posexplode(arr).alias("position", "element"))
+
+
+def _once(rows: DataFrame) -> DataFrame:
+    """One row for each element of each file."""
+    return rows.dropDuplicates(["file_name", "position"])
 
 
 def api_elements(batches: DataFrame) -> DataFrame:
     """Every array element of every valid file as raw JSON text, with its position."""
-    valid = distinct_files(batches).where(_element_count().isNotNull())
-    arr = F.from_json(F.col("body"), T.ArrayType(T.StringType()))
-    return valid.select("file_name", "athlete_id", "fetched_at",
-                        F.posexplode(arr).alias("position", "element"))
+    return _once(_all_elements(batches))
 
 
 def _typed(obj: Column) -> list[Column]:
@@ -74,10 +85,9 @@ def api_activity_rows(batches: DataFrame) -> DataFrame:
     NULL, unknown keys are ignored, numbers read alike whether written 12 or
     12.0.  No deduplication.
     """
-    el = api_elements(batches)
     obj = F.from_json(F.col("element"), API_OBJECT_SCHEMA)
-    return el.select("file_name", F.col("position").cast("int").alias("position"),
-                     "athlete_id", "fetched_at", *_typed(obj))
+    return _once(_all_elements(batches).select(
+        "file_name", F.col("position").cast("int").alias("position"), "athlete_id", "fetched_at", *_typed(obj)))
 
 
 #: Fields added to each landed element.
@@ -112,8 +122,8 @@ def read_landed(spark: SparkSession, location: str) -> DataFrame:
 
 def api_unknown_keys(batches: DataFrame) -> DataFrame:
     """Every top-level key seen in valid files: whether the load reads it, and how often."""
-    el = api_elements(batches)
-    keys = el.select("file_name", F.explode(F.json_object_keys("element")).alias("key_name"))
+    objects = _once(_all_elements(batches).select("file_name", "position", F.json_object_keys("element").alias("keys")))
+    keys = objects.select("file_name", F.explode("keys").alias("key_name"))
     return (keys.groupBy("key_name")
             .agg(F.count(F.lit(1)).alias("object_count"),
                  F.count_distinct("file_name").alias("file_count"))
