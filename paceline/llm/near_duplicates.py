@@ -166,8 +166,9 @@ def passing(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 
 def _shared_shingles(groups: DataFrame) -> DataFrame:
-    """(shingle, prefix_group, n_shingles, early) for prefix shingles that several groups have.
+    """(shingle, prefix_group, n_shingles, early, after) for prefix shingles that several groups have.
 
+    ``after`` is how many shingles of the set come later in the common order.
     The smaller of two similar sets shares one of its early shingles with the other's prefix,
     since the two must share more of the smaller set than of the larger.
     """
@@ -185,9 +186,9 @@ def _shared_shingles(groups: DataFrame) -> DataFrame:
             place = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
             early = place <= np.repeat(n - -(-2 * SIMILAR * n // (100 + SIMILAR)), sizes)
             yield pd.DataFrame({"shingle": shingles[ok], "prefix_group": np.repeat(rows["prefix_group"].to_numpy(), sizes)[ok],
-                                "n_shingles": np.repeat(n, sizes)[ok], "early": early[ok]})
+                                "n_shingles": np.repeat(n, sizes)[ok], "early": early[ok], "after": (np.repeat(n, sizes) - 1 - place)[ok]})
 
-    rows = groups.select("prefix_group", "n_shingles", "prefix").mapInPandas(kept, "shingle long, prefix_group long, n_shingles long, early boolean")
+    rows = groups.select("prefix_group", "n_shingles", "prefix").mapInPandas(kept, "shingle long, prefix_group long, n_shingles long, early boolean, after int")
     return stored(rows.join(several, "shingle"), "shared_prefixes")
 
 
@@ -217,12 +218,9 @@ def similar(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series(out, dtype=bool)
 
 
-def may_link(shared: str, n: str, m: str, outside: Column) -> Column:
-    """Whether sets of ``n`` and ``m`` shingles that share some can still reach the similarity.
-
-    ``outside``: one more than they can share besides.
-    """
-    return F.col(shared) + outside - 1 >= F.ceil((F.col(n) + F.col(m)) * SIMILAR / (100 + SIMILAR) - 1e-6)
+def may_link(shared: str, n: str, m: str, besides: str) -> Column:
+    """Whether sets of ``n`` and ``m`` shingles that share some, and at most ``besides`` more, can reach the similarity."""
+    return F.col(shared) + F.col(besides) >= F.ceil((F.col(n) + F.col(m)) * SIMILAR / (100 + SIMILAR) - 1e-6)
 
 
 def near_by_parity(p: str, n: str, q: str, m: str) -> Column:
@@ -278,16 +276,18 @@ def _open_pairs(lists: DataFrame, placed: DataFrame) -> DataFrame:
     alone = F.when(F.count(F.lit(1)) == 1, F.first("parity"))  # several texts have no common sketch
     sketches = placed.groupBy("prefix_group", "component").agg(alone.alias("parity"))
     parts = sketches.select("prefix_group", "component")
-    rows = lists.join(parts, "prefix_group").select("shingle", "prefix_group", "n_shingles", "component", "early")
+    rows = lists.join(parts, "prefix_group").select("shingle", "prefix_group", "n_shingles", "component", "early", "after")
     mixed = rows.groupBy("shingle").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a <> b").select("shingle")
     rows = stored(rows.join(mixed, "shingle", "left_semi").join(sketches, ["prefix_group", "component"])
-                  .select("shingle", "prefix_group", "n_shingles", "component", "early", "parity"), "mixed_lists")
-    a, b = rows.where("early").toDF("shingle", "g", "n", "c", "_", "p"), rows.toDF("shingle", "h", "m", "d", "early", "q")
-    smaller = (F.col("n") < F.col("m")) | (F.col("n") == F.col("m")) & ((F.col("c") < F.col("d")) | ~F.col("early"))
+                  .select("shingle", "prefix_group", "n_shingles", "component", "early", "after", "parity"), "mixed_lists")
+    a = rows.where("early").drop("early").toDF("shingle", "g", "n", "c", "i", "p")
+    b = rows.drop("early").toDF("shingle", "h", "m", "d", "j", "q")
+    smaller = (F.col("n") < F.col("m")) | (F.col("n") == F.col("m")) & (F.col("c") < F.col("d"))
     near = (F.col("c") != F.col("d")) & smaller & (100 * F.least("n", "m") >= SIMILAR * F.greatest("n", "m")) & near_by_parity("p", "n", "q", "m")
-    shared = a.join(b, "shingle").where(near).groupBy("g", "n", "c", "h", "m", "d").agg(F.count(F.lit(1)).alias("shared"))
-    # Beyond its early shingles, at most the rest of the smaller set is shared.
-    open_groups = shared.where(may_link("shared", "n", "m", F.ceil(F.col("n") * 2 * SIMILAR / (100 + SIMILAR) - 1e-6))).select("g", "c", "h", "d")
+    # All that two sets share up to their last shared prefix shingle is counted; the rest comes after it in both.
+    shared = a.join(b, "shingle").where(near).groupBy("g", "n", "c", "h", "m", "d").agg(
+        F.count(F.lit(1)).alias("shared"), F.min(F.least("i", "j")).alias("besides"))
+    open_groups = shared.where(may_link("shared", "n", "m", "besides")).select("g", "c", "h", "d")
     several = placed.groupBy("prefix_group").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a <> b")
     own = parts.join(several.select("prefix_group"), "prefix_group").toDF("g", "c")
     within = own.join(own.toDF("g", "d"), "g").where("c < d").select("g", "c", F.col("g").alias("h"), "d")

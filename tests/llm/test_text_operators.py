@@ -33,12 +33,13 @@ def docs(spark):
     return spark.createDataFrame([*rows, rows[0], (None, "no id here", None, None)], "doc_id long, text string, row string, kept int").cache()
 
 
-def test_near_duplicates_match_brute_force(docs):
+def near_duplicates_by_brute_force(rows):
+    """(doc_id, number of shingles) of each row, and the smallest doc_id that similar texts lead to from each doc_id."""
     def shingles(t):
         w = WORD.findall((t or "").lower())
         return {tuple(w[i:i + 5]) for i in range(max(len(w) - 4, 1))} if w else set()
 
-    rows = [(r.doc_id, shingles(r.text)) for r in docs.where("doc_id is not null").collect()]
+    rows = [(r.doc_id, shingles(r.text)) for r in rows]
     label = {i: i for i, _ in rows}
     for _ in rows:
         for i, a in rows:
@@ -47,13 +48,28 @@ def test_near_duplicates_match_brute_force(docs):
                     label[i] = min(label[i], label[j])
         if all(label[label[i]] == label[i] for i in label):
             break
+    return [(i, len(s)) for i, s in rows], label
+
+
+def test_near_duplicates_match_brute_force(docs):
+    sizes, label = near_duplicates_by_brute_force(docs.where("doc_id is not null").collect())
     got = near_duplicates.duplicate_components(docs.where("doc_id is not null")).collect()
-    assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in got) == sorted((i, len(s), label[i]) for i, s in rows)
+    assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in got) == sorted((i, n, label[i]) for i, n in sizes)
     left = near_duplicates.one_of_each(docs)
     assert left.columns == docs.columns
     assert sorted(r.doc_id for r in left.where("doc_id is not null").collect()) == sorted({i for i in label if label[i] == i})
 
 
+def test_copies_with_a_rare_tail_are_linked_to_a_common_text(spark):
+    common = " ".join(f"w{i}" for i in range(204))
+    tails = [" ".join(["", *(f"t{n}x{i}" for i in range(n))]) for n in (10, 30, 40, 50, 51)]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate([common] * 20 + [common + t for t in tails])], "doc_id long, text string")
+    sizes, label = near_duplicates_by_brute_force(rows.collect())
+    assert [label[i] for i in range(20, 25)] == [0, 0, 0, 0, 24]
+    got = near_duplicates.duplicate_components(rows).collect()
+    assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in got) == [(i, n, label[i]) for i, n in sizes]
+
+
 def test_sketches_never_differ_more_than_their_sets():
     r = np.random.default_rng(4)
     for size in (0, 1, 90, 5000):
