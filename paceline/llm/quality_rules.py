@@ -66,7 +66,7 @@ def measured(docs: DataFrame, text: str = "text") -> DataFrame:
     df = docs.select(F.struct("*").alias("row"), body.alias("_text"), F.when(trimmed == "", F.array().cast("array<string>"))
                      .otherwise(F.split(trimmed, r"[\x20\x09-\x0D]+")).alias("_words"))
     df = df.withColumns({
-        "_lines": F.expr(r"filter(split(_text, '\n'), x -> btrim(x, ' \t\n\u000b\f\r') != '')"),
+        "_lines": F.expr(r"filter(split(_text, '\n'), x -> btrim(x, ' \t\n\u000b\u000c\r') != '')"),
         "_windows": F.expr("slice(transform(_words, (w, i) -> xxhash64(w, get(_words, i + 1), get(_words, i + 2))),"
                            " 1, greatest(size(_words) - 2, 0))"),
     })

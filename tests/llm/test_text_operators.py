@@ -102,6 +102,11 @@ def test_quality_measures_match_brute_force(docs):
     assert effect["too_short"][0] >= effect["too_short"][1] > 0
 
 
+def test_lines_of_form_feeds_are_blank_and_lines_of_f_are_not(spark):
+    rows = spark.createDataFrame([(1, "f\nf\nff"), (2, "a\n\f\n\f\n \f\nb")], "doc_id long, text string")
+    assert sorted((r.doc_id, r.n_lines, r.n_dup_lines) for r in quality_rules.rule_ledger(rows).collect()) == [(1, 3, 1), (2, 2, 0)]
+
+
 def test_shards_are_a_permutation(spark, docs):
     places = sharding.permuted(np.arange(1000), 1000, 7)
     assert sorted(places) == list(range(1000)) and (places != np.arange(1000)).mean() > 0.9
