@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paceline.llm import (
-    chat_format, decontamination, near_duplicates, piece_lattice, quality_rules, sharding, token_files, toxic_spans,
-    url_filters,
+    chat_format, decontamination, near_duplicates, piece_lattice, quality_rules, sharding, simhash, token_files,
+    toxic_spans, url_filters,
 )
 from paceline.sources.tables import table_path
 
@@ -33,6 +33,12 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates.duplicate_components(table(spark, data_dir, "documents"))
 
 
+def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of all documents, as 16 hexadecimal digits, and the components that near ones form."""
+    found = simhash.simhash_components(table(spark, data_dir, "documents"))
+    return found.select("doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id")
+
+
 def held_out() -> Column:
     """A fifth of all documents, chosen by id."""
     return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 5 == 0
