@@ -23,10 +23,11 @@ class ChunkIds:
     """Looks up chunks in flat arrays and encodes the ones it has not met."""
 
     def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]],
-                 known: tuple[list[str], np.ndarray, np.ndarray] | None = None):
+                 known: tuple[list[str], np.ndarray, np.ndarray] | None = None, remembered: int = REMEMBERED):
         """``encode``: the ids of some chunks in a row, and how many each chunk has.
-        ``known``: chunks with their ids in a row and where each chunk's ids end."""
-        self.encode = encode
+        ``known``: chunks with their ids in a row and where each chunk's ids end.
+        ``remembered``: most other chunks kept at a time."""
+        self.encode, self.remembered = encode, remembered
         self.known = known or ([], np.empty(0, np.int64), np.empty(0, np.uint32))
         self._forget()
 
@@ -34,7 +35,7 @@ class ChunkIds:
         chunks, ids, ends = self.known
         self.numbers = dict(zip(chunks, range(len(chunks))))
         self.ids = np.concatenate([ids.astype(np.uint32), np.empty(1 << 20, np.uint32)])
-        self.ends = np.zeros(len(chunks) + REMEMBERED + 1, dtype=np.int64)  # those of chunk k are at k + 1
+        self.ends = np.zeros(len(chunks) + self.remembered + 1, dtype=np.int64)  # those of chunk k are at k + 1
         self.ends[1:len(chunks) + 1] = ends
 
     def _learn(self, chunks: list[str]) -> None:

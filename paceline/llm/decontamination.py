@@ -5,21 +5,25 @@ piece more than it may have errors, so at least one piece must occur unchanged
 (pigeonhole).  An automaton finds all pieces of all items in one pass over a text;
 around each hit, Myers' bit-parallel algorithm measures the edit distance.
 
-Texts and items are compared in lower case with runs of white space as one space.
+Short items are looked for as they are, as whole words.  Texts and items are compared in lower case with
+runs of white space as one space.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from functools import lru_cache
+from collections.abc import Iterator
+from functools import lru_cache, reduce
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paceline.llm.shared import stored
+
 #: Share of an item's characters that may be added, missing or other.
 ERRORS = 0.06
-#: Shorter items say too little to be recognised and match nothing.
+#: Shorter items may have no errors.
 LEAST_CHARS = 20
 #: Characters of items searched for in one pass; larger benchmarks take several passes.
 PASS_CHARS = 8_000_000
@@ -59,9 +63,9 @@ class ItemFinder:
         self.items = []
         for item_id, text in items:
             text = normalised(text)
-            if len(text) < LEAST_CHARS:
+            if not text:
                 continue
-            errors = int(ERRORS * len(text))
+            errors = int(ERRORS * len(text)) if len(text) >= LEAST_CHARS else 0
             masks: dict[str, int] = defaultdict(int)
             for i, c in enumerate(text):
                 masks[c] |= 1 << i
@@ -88,6 +92,10 @@ class ItemFinder:
                 if found.get(k, (1, 0))[0] == 0 or searched.get(k) == start:
                     continue
                 searched[k] = start
+                if len(item) < LEAST_CHARS:
+                    if not (text[start - 1:start].isalnum() or text[last + 1:last + 2].isalnum()):
+                        found[k] = (0, last + 1)
+                    continue
                 if text.startswith(item, max(start, 0)) and start >= 0:
                     found[k] = (0, start + len(item))
                     continue
@@ -104,15 +112,18 @@ def finder(items) -> ItemFinder:
     return ItemFinder(items.value)
 
 
-def _passes(benchmark: DataFrame) -> list[Column]:
-    """A search for each share of the benchmark, as a function of the column ``text``."""
+def _passes(docs: DataFrame, benchmark: DataFrame) -> Iterator[tuple[Column, bool]]:
+    """A search for each share of the benchmark, as a function of the column ``text``, and whether it is the last.
+
+    The items of one search are dropped when the next is asked for, so what an earlier one found must be stored by then.
+    """
     items = benchmark.where("item_id is not null and text is not null").select("item_id", "text").distinct()
     passes = 1 + (items.agg(F.sum(F.length("text"))).first()[0] or 0) // PASS_CHARS
-    out = []
     for k in range(passes):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k).orderBy("item_id", "text").collect()
-        out.append(_search(benchmark.sparkSession.sparkContext.broadcast([tuple(r) for r in rows])))
-    return out
+        shared = docs.sparkSession.sparkContext.broadcast([tuple(r) for r in rows])
+        yield _search(shared), k == passes - 1
+        shared.unpersist()
 
 
 def _search(items) -> Column:
@@ -130,12 +141,18 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Null and empty texts hold nothing.  Repeated documents give repeated rows; repeated
     items count once, and items with one id but different texts are searched for apart.
     """
-    found = F.concat(*_passes(benchmark))
-    return docs.select("doc_id", F.explode(found).alias("m")).select("doc_id", "m.*")
+    found = []
+    for search, last in _passes(docs, benchmark):
+        rows = docs.select("doc_id", F.explode(search).alias("m")).select("doc_id", "m.*")
+        found.append(rows if last else stored(rows, "benchmark_passages"))
+        if last:
+            return reduce(DataFrame.unionByName, found)
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark item."""
-    for found in _passes(benchmark):
-        docs = docs.where(F.size(found) == 0)
-    return docs
+    for search, last in _passes(docs, benchmark):
+        docs = docs.where(F.size(search) == 0)
+        if last:
+            return docs
+        docs = stored(docs, "without_benchmark")

@@ -40,8 +40,8 @@ SIMILAR = 80
 FREQUENT, MOST_FREQUENT = 16, 4_000_000
 #: Texts drawn from each list of a shingle, with which the others are compared first.
 CENTRES = 5
-#: Bits of the filter that spares rows a shuffle.
-FILTER_BITS = 27
+#: Size of the filter that spares rows a shuffle, and of the number of blocks it is put together from, as powers of two.
+FILTER_BITS, BLOCK = 27, 9
 #: 64-bit numbers in the parity sketch of a set.
 SKETCH = 16
 
@@ -101,8 +101,16 @@ def frequent_shingles(docs: DataFrame) -> tuple[int, np.ndarray, np.ndarray]:
     # Each frequent shingle stands for ``least`` places in texts, which bounds their number.
     total = docs.select(F.sum(F.length("text"))).first()[0] or 0
     least = max(FREQUENT, total // 2 // MOST_FREQUENT)
-    table = counts.where(F.col("n") >= least).select("shingle", "n").toPandas().sort_values("shingle")
-    return slice_bits + 32, table["shingle"].to_numpy(np.uint64), np.log2(table["n"].to_numpy(np.float64) + 1).astype(np.uint8)
+
+    def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            grades = np.log2(rows["n"].to_numpy(np.float64) + 1).astype(np.uint8)
+            yield pd.DataFrame({"shingles": [rows["shingle"].to_numpy(np.uint64).tobytes()], "grades": [grades.tobytes()]})
+
+    rows = counts.where(F.col("n") >= least).select("shingle", "n").mapInPandas(packed, "shingles binary, grades binary").collect()
+    shingles, grades = np.frombuffer(b"".join(r.shingles for r in rows), np.uint64), np.frombuffer(b"".join(r.grades for r in rows), np.uint8)
+    order = np.argsort(shingles)
+    return slice_bits + 32, shingles[order], grades[order]
 
 
 def parity(shingles: np.ndarray) -> np.ndarray:
@@ -151,13 +159,21 @@ def probably_in(keys: DataFrame, column: str) -> Broadcast:
     """A test for a column of longs that passes all of ``keys`` and few others.
 
     The keys set bits of a filter of fixed size.  It only spares rows a shuffle before an exact join.
+    Tasks fold the bits into blocks, so the driver gets at most ``1 << BLOCK`` rows of packed bits.
     """
-    bit = F.expr(f"{column} & {(1 << FILTER_BITS) - 1}")
-    words = keys.select(bit.alias("b")).groupBy(F.shiftright("b", 5).cast("int").alias("w")).agg(
-        F.bit_or(F.expr("shiftleft(1L, cast(b & 31 as int))")).alias("bits")).toPandas()
-    table = np.zeros(1 << (FILTER_BITS - 5), dtype=np.uint32)
-    table[words["w"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64).astype(np.uint32)
-    return keys.sparkSession.sparkContext.broadcast(table)
+    low = FILTER_BITS - BLOCK
+
+    def folded(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        bits = np.zeros(1 << low, np.uint8)
+        bits[rows["bit"].to_numpy(np.int64) & ((1 << low) - 1)] = 1
+        return pd.DataFrame({"block": [key[0]], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
+
+    bits = keys.select(F.expr(f"{column} & {(1 << FILTER_BITS) - 1}").alias("bit")).distinct()
+    blocks = bits.groupBy(F.shiftright("bit", low).alias("block")).applyInPandas(folded, "block long, bits binary").collect()
+    table = np.zeros((1 << BLOCK, 1 << (low - 5)), dtype=np.uint32)
+    for block, packed in blocks:
+        table[block] = np.frombuffer(packed, np.uint32)
+    return keys.sparkSession.sparkContext.broadcast(table.ravel())
 
 
 def passing(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -309,5 +325,5 @@ def one_of_each(docs: DataFrame) -> DataFrame:
     repeated = found.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").select("doc_id")
     if repeated.isEmpty():
         return kept
-    once = kept.join(repeated, "doc_id", "left_semi").withColumn("_text", F.xxhash64("text")).dropDuplicates(["doc_id", "_text"])
-    return kept.join(repeated, "doc_id", "left_anti").unionByName(once.drop("_text"))
+    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, "doc_id", "left_anti").unionByName(once)

@@ -31,6 +31,8 @@ SPACE = "▁"
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 #: Most words in the lattice, and their greatest length.
 WORDS, LONGEST = 300_000, 40
+#: Other words that a task keeps with their ids; most of them do not come again.
+REMEMBERED = 100_000
 
 
 @lru_cache(maxsize=2)
@@ -118,7 +120,7 @@ class PieceCodec:
     def __init__(self, model_file: str, common):
         self.model = processor(model_file)
         words, ids, ends = common
-        self.words = ChunkIds(self._rare, (words.split(" ") if words else [], ids, ends))
+        self.words = ChunkIds(self._rare, (words.split(" ") if words else [], ids, ends), REMEMBERED)
         pieces = [self.model.id_to_piece(i) for i in range(self.model.vocab_size())]
         self.bytes = [bytes([int(p[3:5], 16)]) if self.model.is_byte(i) else p.replace(SPACE, " ").encode() for i, p in enumerate(pieces)]
 
@@ -158,6 +160,6 @@ def encoded(docs: DataFrame, model_file: str, most: int = WORDS) -> DataFrame:
         return pd.DataFrame({"ids": [i.astype(np.int32) for i in found], "n": [len(i) for i in found],
                              "decoded": [codec.decode(i) == t for i, t in zip(found, texts)]})
 
-    done = docs.withColumn("_pieces", encode("text"))
-    return done.withColumns({"piece_ids": F.col("_pieces.ids"), "n_pieces": F.col("_pieces.n"),
-                             "decoded": F.col("_pieces.decoded")}).drop("_pieces")
+    own = [F.col(f"`{c}`") for c in docs.columns if c not in ("piece_ids", "n_pieces", "decoded")]
+    done = docs.select(F.struct(*own).alias("row"), encode("text").alias("pieces"))
+    return done.select("row.*", F.col("pieces.ids").alias("piece_ids"), F.col("pieces.n").alias("n_pieces"), F.col("pieces.decoded").alias("decoded"))

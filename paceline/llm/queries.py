@@ -48,7 +48,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of all documents by a model that has not seen the labels of the held-out fifth."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
     labels = table(spark, data_dir, "labels").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    model = toxic_spans.trained_model(docs.join(labels.where(~held_out()), "doc_id"))
+    model = toxic_spans.trained_model(docs, labels.where(~held_out()))
     scored = docs.select("doc_id", held_out().alias("held_out"), toxic_spans.toxicity(model, spark).alias("t"))
     return scored.select("doc_id", "held_out", F.col("t.score").alias("score"),
                          (F.col("t.score") >= 0.5).cast("int").alias("predicted"), F.col("t.spans").alias("spans"))

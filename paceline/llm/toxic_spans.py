@@ -128,16 +128,12 @@ class ToxicModel:
         return ToxicModel, (self.weights, self.change, self.score)
 
     def _emission(self, words: list[str]) -> np.ndarray:
-        found = list(map(self.known.get, words))
-        if None in found:
-            if len(self.known) > REMEMBERED:
-                self.known = {}
-            get, base = self.weights.get, self.weights[""]
-            for w in {w for w, v in zip(words, found) if v is None}:
-                self.known[w] = base + sum(get(f, 0.0) for f in features(w))
-            found = [self.known[w] if v is None else v for w, v in zip(words, found)] if len(self.known) > len(words) else \
-                [base + sum(get(f, 0.0) for f in features(w)) if v is None else v for w, v in zip(words, found)]
-        return np.array(found)
+        if len(self.known) > REMEMBERED:
+            self.known = {}
+        get, base, known = self.weights.get, self.weights[""], self.known
+        for w in set(words).difference(known):
+            known[w] = base + sum(get(f, 0.0) for f in features(w))
+        return np.fromiter(map(known.__getitem__, words), float, len(words))
 
     def tokens(self, words: list[list[str]]) -> list[np.ndarray]:
         """Probability of each token to be toxic."""
@@ -211,14 +207,18 @@ def fit(texts: list[str], toxic: list[bool], rounds: int = 40) -> ToxicModel | N
     return model
 
 
-def trained_model(labelled: DataFrame) -> ToxicModel | None:
-    """A model from ``labelled`` (text, toxic), fitted on at most ``SAMPLE`` documents.
+def trained_model(docs: DataFrame, labels: DataFrame) -> ToxicModel | None:
+    """A model from ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic), fitted on at most ``SAMPLE`` documents.
 
-    They are those with the smallest hashes of their text, without very long ones.
+    They are those with the smallest hashes of their text, without very long ones; equal texts with one label count once.
+    They are chosen by hash alone, so that only their texts are fetched.
     """
-    rows = labelled.where((F.length("text") <= SAMPLE_CHARS) & F.col("toxic").isin(0, 1)).select("text", "toxic").distinct()
-    sample = [r for label in (0, 1) for r in rows.where(F.col("toxic") == label)
-              .orderBy(F.xxhash64("text"), "text").limit(SAMPLE[label]).collect()]
+    key = F.xxhash64("text").alias("text_key")
+    narrow = docs.where(F.length("text") <= SAMPLE_CHARS).select("doc_id", key).join(labels.where(F.col("toxic").isin(0, 1)), "doc_id")
+    keys = narrow.groupBy("text_key", "toxic").agg(F.min("doc_id").alias("doc_id"))
+    chosen = [keys.where(F.col("toxic") == label).orderBy("text_key").limit(SAMPLE[label]) for label in (0, 1)]
+    found = docs.select("doc_id", "text", key).join(F.broadcast(chosen[0].unionByName(chosen[1])), ["doc_id", "text_key"])
+    sample = sorted(found.dropDuplicates(["text_key", "toxic"]).collect(), key=lambda r: (r.toxic, r.text_key))
     return fit([r.text for r in sample], [r.toxic == 1 for r in sample])
 
 
@@ -241,6 +241,7 @@ def toxicity(model: ToxicModel | None, spark) -> Column:
     """``text`` -> struct of ``score`` and ``spans``, an array of (start, end, probability).
 
     Texts without words score as documents without toxic tokens do; without a model all scores are 0.
+    Each row is judged alone, so repeated rows score alike.
     """
     shared = spark.sparkContext.broadcast(model)
 

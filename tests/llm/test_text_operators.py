@@ -13,7 +13,9 @@ from paceline.llm import (
     toxic_spans, url_filters,
 )
 
-TOKENIZERS = os.environ["TOKENIZER_DIR"]
+TOKENIZERS = os.environ.get("TOKENIZER_DIR")
+if not TOKENIZERS:
+    pytest.skip("TOKENIZER_DIR names no folder with tokenizer files", allow_module_level=True)
 BYTE_PAIRS, PIECES = os.path.join(TOKENIZERS, "byte_bpe_50k.json"), os.path.join(TOKENIZERS, "piece_bpe_32k.model")
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 ODD = [None, "", " \n\t", "one", "Ünï cödé 🙂 x", "a b a b a b a b", "<|endoftext|> end", "same line\nsame line\n\nsame line"]
