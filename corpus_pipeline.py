@@ -1,6 +1,11 @@
 """From raw documents to training pieces, in stages that each read what the one before wrote.
 
 Rows keep their columns until the last stage, which adds the pieces.
+
+Every stage takes rows with nulls in any column.  A null or empty text is too short for the quality rules, so the first
+stage drops it; the later ones take it for a text without words.  Repeated rows share their fate until near duplicates
+are removed, where one of each group stays: the one with the smallest doc_id.  Rows without a doc_id never leave as
+duplicates.  Empty tables give empty results; without labels of both kinds no document counts as toxic.
 """
 
 from __future__ import annotations
@@ -21,7 +26,7 @@ def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 def clean_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the toxicity model scores under one half."""
     labels = table(spark, data_dir, "labels").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    model = toxic_spans.trained_model(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = toxic_spans.trained_model(docs, labels)
     return docs.where(toxic_spans.toxicity(model, spark)["score"] < 0.5)
 
 

@@ -38,8 +38,8 @@ def _km_from_metres(distance: Column) -> Column:
     return F.regexp_replace(text, ",", "").cast("double")
 
 
-def api_raw_mapping(rows: DataFrame) -> DataFrame:
-    """Map parsed API activities to raw columns, keyed by file name and position."""
+def api_raw_mapping(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Map parsed API activities to raw columns, keyed by file name and position; ``keep`` names columns to carry."""
     d = F.col("distance")
     raw_cols = {
         "activity_id": F.col("id"),
@@ -69,7 +69,7 @@ def api_raw_mapping(rows: DataFrame) -> DataFrame:
     }
     out = [raw_cols[c].cast(RAW_SCHEMA[c].dataType).alias(c) if c in raw_cols else _null(c)
            for c in RAW_COLUMNS]
-    return rows.select("file_name", "position", *out)
+    return rows.select("file_name", "position", *keep, *out)
 
 
 def first_new_per_id(candidates: DataFrame, raw: DataFrame, id_col: str,
@@ -101,16 +101,6 @@ def api_ingest_rows(rows: DataFrame, raw: DataFrame) -> DataFrame:
     return api_raw_mapping(taken).select(*RAW_COLUMNS)
 
 
-def api_load_counts(validation: DataFrame, taken: DataFrame) -> DataFrame:
-    """Inserted and skipped objects per valid file of one load."""
-    inserted = taken.groupBy("file_name").agg(F.count(F.lit(1)).alias("inserted"))
-    files = validation.where(F.col("status") != "malformed")
-    j = files.join(inserted, "file_name", "left")
-    ins = F.coalesce(F.col("inserted"), F.lit(0)).cast("long")
-    return j.select("file_name", "athlete_id", ins.alias("inserted"),
-                    (F.col("element_count") - ins).cast("long").alias("skipped"))
-
-
 def refetch_windows(files: DataFrame) -> DataFrame:
     """Periods per athlete whose landed files were unusable and must be fetched again.
 
@@ -160,8 +150,12 @@ def activities_after_mark(rows: DataFrame, marks: DataFrame) -> DataFrame:
 
 def export_bulk_rows(records: DataFrame, raw: DataFrame) -> DataFrame:
     """Export records a bulk load appends: new ids, first record in export order."""
-    taken = first_new_per_id(records, raw, "activity_id", EXPORT_ORDER)
-    return taken.select(*RAW_COLUMNS)
+    return take_export_records(records, raw).select(*RAW_COLUMNS)
+
+
+def take_export_records(records: DataFrame, raw: DataFrame) -> DataFrame:
+    """Parsed export records a bulk load appends, with their file and place in it."""
+    return first_new_per_id(records, raw, "activity_id", EXPORT_ORDER)
 
 
 #: Columns compared to tell an edited API copy from a repeat of a raw row.

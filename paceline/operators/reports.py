@@ -200,6 +200,10 @@ def run_progression(fact: DataFrame) -> DataFrame:
     hr_pace = ratio(total("average_heart_rate") * count("pace_min_per_km"), total("pace_min_per_km") * count("average_heart_rate"))
     climb = ratio(elev, km)
     tap = pace + ratio(climb, F.lit(100))
+    # No sums to divide once here: means with more places, so that an exact half shows at the ninth place.
+    mean = lambda c: F.try_divide(total(c), count(c))
+    fine_tap = mean("pace_min_per_km") + F.try_divide(elev.cast("decimal(18,8)"), km.cast("decimal(18,8)") * 100)
+    hr_tap = F.round(F.try_divide(mean("average_heart_rate").cast("decimal(18,12)"), fine_tap.cast("decimal(22,12)")), 9)
     weekly = (fact.where(F.col("is_run"))
               .groupBy("athlete_id", monday("activity_date").alias("week_start_date"))
               .agg(F.count(F.lit(1)).alias("run_count"),
@@ -214,7 +218,7 @@ def run_progression(fact: DataFrame) -> DataFrame:
                    F.round(climb, 2).alias("climb"),
                    F.round(tap, 2).alias("tap"),
                    F.round(hr_pace, 2).alias("hr_pace"),
-                   F.round(ratio(hr, tap), 2).alias("hr_tap")))
+                   F.round(hr_tap, 2).alias("hr_tap")))
     order = Window.partitionBy("athlete_id").orderBy(F.col("week_start_date").asc_nulls_last())
     w4, w8 = order.rowsBetween(-3, 0), order.rowsBetween(-7, 0)
 

@@ -131,8 +131,13 @@ def merge_fact(target: DataFrame | None, source: DataFrame,
     source = source.select(*FACT_COLUMNS)
     if target is None:
         return source, source.limit(0)
+    return apply_delta(target, merge_delta(target, source, lookback_days))
+
+
+def apply_delta(target: DataFrame, delta: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The target with the rows of ``delta`` in place of those with their ids, and the delta rows put aside."""
     target = target.select(*FACT_COLUMNS)
-    accepted, quarantined = split_delta(merge_delta(target, source, lookback_days))
+    accepted, quarantined = split_delta(delta)
     kept = target.join(accepted.select("activity_id"), "activity_id", "left_anti")
     merged = kept.select(*FACT_COLUMNS).unionByName(accepted)
     return merged, quarantined

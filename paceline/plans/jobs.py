@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paceline.operators import checks, ingest, models, patterns, profiles, reports, staging, trends, warehouse
-from paceline.plans import build, loads
+from paceline.plans import build, loads, upkeep
 from paceline.session import run_folder
 from paceline.sources import api, export_csv
 from paceline.sources.raw_store import RawStore
@@ -199,14 +199,15 @@ def api_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all landed API files into a raw store over the stored raw table; return
     the appended rows."""
     run = run_folder(spark, "api_ingest")
-    result = loads.load_api_batches(spark, _batches(spark, data_dir), _store(spark, data_dir, run), run)
+    result = loads.load_files(spark, _store(spark, data_dir, run), run, batches=_batches(spark, data_dir))
     return read_raw(spark, result.appended)
 
 
 def api_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inserted and skipped objects of each valid file."""
     run = run_folder(spark, "api_load_counts")
-    result = loads.load_api_batches(spark, _batches(spark, data_dir), _store(spark, data_dir, run), run)
-    return spark.read.parquet(result.counts)
+    result = loads.load_files(spark, _store(spark, data_dir, run), run, batches=_batches(spark, data_dir))
+    return spark.read.parquet(result.outcomes).where(F.col("status") != api.MALFORMED).select("file_name", "athlete_id", "inserted", "skipped")
 
 
 def high_water_marks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -233,8 +234,7 @@ def export_csv_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
     run = run_folder(spark, "export_bulk_load")
-    exports = _exports(spark, data_dir)
-    result = loads.load_exports(spark, exports, _store(spark, data_dir, run), run)
+    result = loads.load_files(spark, _store(spark, data_dir, run), run, exports=_exports(spark, data_dir))
     return read_raw(spark, result.appended)
 
 
@@ -254,16 +254,33 @@ def fact_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the API files, then upsert the refreshed facts into the stored fact."""
     run = run_folder(spark, "fact_incremental_merge")
     store = _store(spark, data_dir, run)
-    loads.load_api_batches(spark, _batches(spark, data_dir), store, f"{run}/load")
+    loads.load_files(spark, store, f"{run}/load", batches=_batches(spark, data_dir))
     target = fact(spark, data_dir)
-    source = warehouse.activity_fact(staging.stage_activities(store.read()))
-    merged, quarantined = warehouse.merge_fact(target, source)
+    delta = warehouse.merge_delta(target, warehouse.activity_fact(staging.stage_activities(store.read())))
+    delta.write.parquet(f"{run}/delta")  # read twice: by the merge and by the quarantine
+    merged, quarantined = warehouse.apply_delta(target, spark.read.schema(delta.schema).parquet(f"{run}/delta"))
     quarantined.write.mode("overwrite").parquet(f"{run}/quarantine")
     location = f"{run}/activity_fact"
     warehouse.write_fact(merged, location)
     return warehouse.read_fact(spark, location)
 
 
+def scheduled_warehouse_runs(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """One run per month of arrival on a lasting warehouse at ``root``; returns the record of all runs."""
+    store = upkeep.Warehouse(spark, root or run_folder(spark, "scheduled_warehouse_runs"), table_path(data_dir, "raw_activities"))
+    return upkeep.replay_months(store, _batches(spark, data_dir), _exports(spark, data_dir))
+
+
+def fact_backfill_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the API files, merge the fact with its lookback, then repair what the merge missed; returns the changed months."""
+    run = run_folder(spark, "fact_backfill_repair")
+    store = upkeep.Warehouse(spark, run, table_path(data_dir, "raw_activities"))
+    store.start()
+    loads.load_files(spark, store.raw, f"{run}/work/load", batches=_batches(spark, data_dir))
+    store.merge_fact(f"{run}/work/merge")
+    return store.repair_fact(f"{run}/work/repair")
+
+
 # ---------------------------------------------------------------- patterns and trends
 
 def activity_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -437,8 +454,6 @@ def report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     per stored report with its row count."""
     run = run_folder(spark, "report_refresh")
     store = _store(spark, data_dir, run)
-    loads.load_api_batches(spark, _batches(spark, data_dir), store, f"{run}/api_load")
-    loads.load_exports(spark, _exports(spark, data_dir), store,
-                       f"{run}/export_load")
+    loads.load_files(spark, store, f"{run}/load", batches=_batches(spark, data_dir), exports=_exports(spark, data_dir))
     result = build.build_warehouse(spark, store.read(), f"{run}/warehouse")
     return build.refresh_reports(spark, warehouse.read_fact(spark, result.fact_location), run)

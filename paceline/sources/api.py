@@ -30,10 +30,11 @@ def distinct_files(batches: DataFrame) -> DataFrame:
 def _element_count() -> Column:
     """Elements of the outermost JSON array; NULL for anything that is not an array.
 
-    Spark's JSON functions stop reading at the end of the first value.  In brackets of its own, a body
-    is the one element of a longer array only if nothing follows its value.
+    Spark's JSON functions stop reading at the end of the first value.  So a body must also be the only element of an
+    array around it, and the first of two when another follows; text after its value breaks one or the other.
     """
-    whole = F.json_array_length(F.concat(F.lit("["), F.col("body"), F.lit("]"))) == 1
+    around = lambda end: F.json_array_length(F.concat(F.lit("["), F.col("body"), F.lit(end)))
+    whole = (around("]") == 1) & (around(",0]") == 2)
     return F.when(whole, F.json_array_length("body")).cast("long")
 
 
@@ -42,8 +43,7 @@ def api_file_validation(batches: DataFrame) -> DataFrame:
 
     Copies of a file are removed after its elements are counted, so no body is shuffled.
     """
-    n = F.col("element_count")
-    status = F.when(n.isNull(), F.lit(MALFORMED)).when(n == 0, F.lit(EMPTY)).otherwise(F.lit(OK))
+    status = file_status(F.col("element_count"))
     counted = batches.select("file_name", "athlete_id", "fetched_at", _element_count().alias("element_count"))
     return distinct_files(counted).select("file_name", "athlete_id", "fetched_at", status.alias("status"), "element_count")
 
@@ -90,6 +90,29 @@ def api_activity_rows(batches: DataFrame) -> DataFrame:
         "file_name", F.col("position").cast("int").alias("position"), "athlete_id", "fetched_at", *_typed(obj)))
 
 
+def parsed_files(batches: DataFrame) -> DataFrame:
+    """The rows of ``parse_files`` for each distinct file."""
+    return _once(parse_files(batches))
+
+
+def parse_files(batches: DataFrame) -> DataFrame:
+    """Every file parsed once, where it lies: its ``element_count`` and a typed row for each element.
+
+    Empty and malformed files have one row without a position; malformed ones have no element count and
+    keep their text as ``broken_body``.  Copied files are repeated.
+    """
+    counted = batches.select("file_name", "athlete_id", "fetched_at", "body", _element_count().alias("element_count"))
+    elements = F.when(F.col("element_count") > 0, F.from_json("body", T.ArrayType(T.StringType())))
+    rows = counted.select("file_name", "athlete_id", "fetched_at", "element_count", F.when(F.col("element_count").isNull(), F.col("body")).alias("broken_body"),
+                          F.posexplode_outer(elements).alias("position", "element"))
+    return rows.select("file_name", F.col("position").cast("int").alias("position"), "athlete_id", "fetched_at", "element_count", "broken_body",
+                       *_typed(F.from_json("element", API_OBJECT_SCHEMA)))
+
+
+def file_status(element_count: Column) -> Column:
+    return F.when(element_count.isNull(), F.lit(MALFORMED)).when(element_count == 0, F.lit(EMPTY)).otherwise(F.lit(OK))
+
+
 #: Fields added to each landed element.
 LANDING_FIELDS = ["file_name", "fetched_at", "position"]
 

@@ -81,13 +81,13 @@ def test_load_counts_first_copy_and_rerun(spark, work):
     body2 = json.dumps([obj(9), {"name": "no id"}])
     df = batches(spark, [("a", 1, "2025-03-05 00:00:00", body1), ("b", 1, "2025-03-06 00:00:00", body2)])
     store = RawStore(spark, raw_path, f"{work}/loads")
-    result = loads.load_api_batches(spark, df, store, f"{work}/run1")
+    result = loads.load_files(spark, store, f"{work}/run1", batches=df)
     appended = spark.read.parquet(result.appended)
     assert sorted(r.activity_id for r in appended.collect()) == [8, 9]
     assert appended.where("activity_id = 8").first().activity_name == "first"
-    counts = {r.file_name: (r.inserted, r.skipped) for r in spark.read.parquet(result.counts).collect()}
+    counts = {r.file_name: (r.inserted, r.skipped) for r in spark.read.parquet(result.outcomes).collect()}
     assert counts == {"a": (1, 2), "b": (1, 1)}
-    again = loads.load_api_batches(spark, df, store, f"{work}/run2")
+    again = loads.load_files(spark, store, f"{work}/run2", batches=df)
     assert spark.read.parquet(again.appended).count() == 0
     assert store.read().count() == 9
 

@@ -5,11 +5,10 @@ import json
 from pyspark.sql import functions as F
 
 from paceline.functions import iso_wall_clock
-from paceline.operators import models, reports, staging, warehouse
+from paceline.operators import models, reports
 from paceline.operators.components import connected_components
 from paceline.sources import api, export_csv
-from paceline.sources.raw_store import RawStore
-from paceline.streaming import api_stream
+from paceline.streaming.api_stream import ApiStream
 from tests.rows import raw_frame, raw_row
 from tests.test_ingest import batches, obj
 
@@ -26,8 +25,10 @@ def test_long_description_survives(spark):
 
 
 def test_text_after_an_array_is_malformed(spark):
-    files = [(str(i), 1, "2024-01-12 09:00:00", body) for i, body in enumerate(['[{"id":1}][{"id":2}]', '[{"id":1}] oops]', ' [{"id":1}]\n'])]
-    assert [r.status for r in api.api_file_validation(batches(spark, files)).orderBy("file_name").collect()] == ["malformed", "malformed", "ok"]
+    files = [(str(i), 1, "2024-01-12 09:00:00", body) for i, body in enumerate([
+        '[{"id":1}][{"id":2}]', '[{"id":1}] oops]', ' [{"id":1}]\n', '[{"id":1}]]', '[{"id":1}]],[[2]', '[]]', '[1],[2]]', ' [ ] '])]
+    assert [r.status for r in api.api_file_validation(batches(spark, files)).orderBy("file_name").collect()] == \
+        ["malformed", "malformed", "ok", "malformed", "malformed", "malformed", "malformed", "empty"]
 
 
 def test_a_date_alone_keeps_its_day(spark):
@@ -39,7 +40,8 @@ def test_exact_half_of_a_ratio_rounds_up(spark):
     fact = spark.createDataFrame([(1, p, h) for p, h in ((5.8, 150.0), (5.9, 150.0), (5.9, 151.0))], "athlete_id long, pace_min_per_km double, average_heart_rate double")
     fact = fact.selectExpr("*", "true as is_run", "date'2024-01-02' as activity_date", "5D as distance_km", "1800 as moving_time_seconds",
                            "0D as elevation_gain_m", "1D as calories")
-    assert reports.run_progression(fact).first()["heart_rate_to_pace_ratio"] == 25.63
+    row = reports.run_progression(fact).first()
+    assert (row["heart_rate_to_pace_ratio"], row["terrain_adjusted_hr_pace_ratio"]) == (25.63, 25.63)
 
 
 def test_more_types_than_default_bins(spark):
@@ -50,11 +52,9 @@ def test_more_types_than_default_bins(spark):
 
 def test_a_late_file_after_a_new_one_stays_out_of_the_fact(spark, work):
     raw_frame(spark, [raw_row(1, "Jan 10, 2024, 7:00:00 AM", "Run", 5.0, 1500.0)]).write.parquet(f"{work}/raw")
-    store = RawStore(spark, f"{work}/raw", f"{work}/loads")
-    loader = api_stream.ApiStreamLoader(spark, store, f"{work}/state", f"{work}/fact")
-    api_stream.seed_fact_stream(spark, loader, warehouse.activity_fact(staging.stage_activities(store.read())))
+    stream = ApiStream(spark, f"{work}/raw", f"{work}/stream")
     for k, (id_, day) in enumerate([(2, "2024-03-01"), (3, "2024-01-20")]):
         files = [(f"{k}.json", 1, f"2024-03-0{k + 2} 09:00:00", json.dumps([obj(id_, start=f"{day}T07:00:00Z")]))]
         batches(spark, files).write.parquet(f"{work}/landing/{k}")
-        api_stream.run_available(spark, f"{work}/landing", loader, f"{work}/checkpoint")
-    assert sorted(r.activity_id for r in loader.fact().collect()) == [1, 2]
+        stream.run_available(f"{work}/landing")
+    assert sorted(r.activity_id for r in stream.fact().collect()) == [1, 2]
