@@ -281,6 +281,19 @@ def fact_backfill_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.repair_fact(f"{run}/work/repair")
 
 
+def incremental_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store five reports by month, load and merge the API files, then rewrite only the months that change."""
+    run = run_folder(spark, "incremental_report_refresh")
+    store = upkeep.Warehouse(spark, run, table_path(data_dir, "raw_activities"))
+    store.start()
+    stored = upkeep.StoredReports(store)
+    stored.start()
+    load = loads.load_files(spark, store.raw, f"{run}/work/load", batches=_batches(spark, data_dir))
+    changed = store.merge_fact(f"{run}/work/merge")
+    loaded = warehouse.activity_fact(staging.stage_activities(read_raw(spark, load.appended)))
+    return stored.refresh(changed, loaded, staged(spark, data_dir), f"{run}/work/refresh")
+
+
 # ---------------------------------------------------------------- patterns and trends
 
 def activity_streaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,8 +65,9 @@ class MonthlyTable:
             kept = {label: v for label, v in self.months().items() if label not in gone}
             rows = in_months(rows, months, self.month)
         rows = rows.select(*self.schema.names).withColumn(LABEL, _label(self.month))
-        # Ranges spread a large month over several tasks and keep the files of small ones few.
-        rows.repartitionByRange(LABEL, F.xxhash64(*self.schema.names)).write.mode("overwrite").partitionBy(LABEL).parquet(place)
+        # Ranges spread a large month over several tasks; small months share one, but not all of them.
+        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        rows.repartitionByRange(tasks, LABEL, F.xxhash64(*self.schema.names)).write.mode("overwrite").partitionBy(LABEL).parquet(place)
         stored = T.StructType([*self.schema.fields, T.StructField(LABEL, T.StringType())])
         new = [r[0] for r in self.spark.read.schema(stored).parquet(place).select(LABEL).distinct().collect()]
         listing = [*kept.items(), *((label, version) for label in new)]
