@@ -245,11 +245,44 @@ def near_by_parity(p: str, n: str, q: str, m: str) -> Column:
     return F.coalesce((100 + SIMILAR) * differing <= (100 - SIMILAR) * (F.col(n) + F.col(m)), F.lit(True))
 
 
+@F.pandas_udf(T.BinaryType())
+def wide_parity(sets: pd.Series) -> pd.Series:
+    """A parity sketch with about as many bits as the set has shingles, so that it tells long texts apart too."""
+    out = []
+    for s in sets:
+        s = np.frombuffer(s, np.uint64)
+        size = 1 << max(int(len(s) - 1).bit_length(), 6)
+        slots = np.bincount((s & np.uint64(size - 1)).astype(np.int64), minlength=size)
+        out.append(np.packbits((slots & 1).astype(np.uint8), bitorder="little").tobytes())
+    return pd.Series(out, dtype=object)
+
+
+@F.pandas_udf(T.BooleanType())
+def maybe_similar(n: pd.Series, p: pd.Series, m: pd.Series, q: pd.Series) -> pd.Series:
+    """Whether sets of ``n`` and ``m`` shingles with wide sketches ``p`` and ``q`` can be similar."""
+    out = []
+    for size, a, other, b in zip(n, p, m, q):
+        a, b = np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)
+        while len(a) != len(b):  # the upper half of the longer one is folded onto its lower half
+            a, b = (a, b) if len(a) > len(b) else (b, a)
+            a = a[:len(a) // 2] ^ a[len(a) // 2:]
+        out.append((100 + SIMILAR) * int(np.bitwise_count(a ^ b).sum()) <= (100 - SIMILAR) * (size + other))
+    return pd.Series(out, dtype=bool)
+
+
 def _links(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs (src, dst) of classes whose sets of shingles are similar."""
-    sets = _sets_of(docs, pairs.select(F.explode(F.array("src", "dst")).alias("text_class")).distinct())
+    """The pairs (src, dst) of classes whose sets of shingles are similar.
+
+    Sketches of the sets go to the pairs first; whole sets only to those that they leave open.
+    """
+    classes = lambda rows: rows.select(F.explode(F.array("src", "dst")).alias("text_class")).distinct()
+    sets = _sets_of(docs, classes(pairs))
+    sketches = stored(sets.select("text_class", (F.octet_length("shingles") / 8).cast("long").alias("n"), wide_parity("shingles").alias("sketch")), "set_sketches")
+    near = stored(pairs.join(sketches.toDF("src", "n", "p"), "src").join(sketches.toDF("dst", "m", "q"), "dst")
+                  .where(maybe_similar("n", "p", "m", "q")).select("src", "dst"), "near_pairs")
+    sets = sets.join(classes(near), "text_class", "left_semi")
     a, b = sets.toDF("src", "a"), sets.toDF("dst", "b")
-    return pairs.join(a, "src").join(b, "dst").where(similar("a", "b")).select("src", "dst")
+    return near.join(a, "src").join(b, "dst").where(similar("a", "b")).select("src", "dst")
 
 
 def duplicate_components(docs: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import re
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from paceline.llm import (
@@ -82,6 +83,16 @@ def test_sketches_never_differ_more_than_their_sets():
             assert sum(int(x).bit_count() for x in (a ^ b).view(np.uint64)) <= len(own) + len(other)
 
 
+def test_wide_sketches_keep_similar_sets_and_tell_others_apart():
+    r = np.random.default_rng(6)
+    sketch = lambda sets: near_duplicates.wide_parity.func(pd.Series([s.tobytes() for s in sets]))
+    for size in (1, 30, 1000, 20_000):
+        same, more, other = (r.integers(0, 2**64, n, dtype=np.uint64) for n in (size, size // 4, size))
+        p, q, unlike = sketch([same, np.append(same, more), other])
+        known = near_duplicates.maybe_similar.func(*(pd.Series(x) for x in ([size] * 2, [p, p], [size + len(more), size], [q, unlike])))
+        assert known[0] and (size < 1000 or not known[1])
+
+
 def test_chunks_joined_for_encoding_give_the_ids_of_whole_texts():
     texts = [t or "" for t in ODD] + ["  a", "a  ", "\n\nx\ty \u3000z ", "é ü 日本 語  ", "a" * 5000, " \x1c a", "  \n "]
     for k in range(len(texts)):
