@@ -480,10 +480,3 @@ def stratified_sample(fact: DataFrame, row_key: str, seed: int, fraction: float
     edge = edge.withColumn("_r", F.row_number().over(
         Window.partitionBy(*strata).orderBy("_u"))).where(F.col("_r") <= F.col("need")).drop("_r")
     return below.unionByName(edge).drop("_u", "_b", "cut_bucket", "need")
-
-
-# ---------------------------------------------------------------- type labels
-
-def type_label(c: Column) -> Column:
-    """Activity type normalized for learning: case, spaces, hyphens, underscores ignored."""
-    return normalized_type(c)

@@ -15,7 +15,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paceline.operators import checks, patterns, reports, staging, trends, warehouse
+from paceline.operators import checks, patterns, profiles, reports, staging, trends, warehouse
 
 #: Reports published after a build: name -> function of (fact).
 FACT_REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
@@ -58,6 +58,13 @@ FACT_REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "weekly_run_streaks": patterns.weekly_run_streaks,
     "activity_sessions": patterns.activity_sessions,
     "gear_mileage_milestones": patterns.gear_mileage_milestones,
+    "overlapping_activities": patterns.overlapping_activities,
+    "duplicate_uploads": patterns.duplicate_uploads,
+    "eddington_number": profiles.eddington_number,
+    "year_in_review": profiles.year_in_review,
+    "heart_rate_zone_time": profiles.heart_rate_zone_time,
+    "approx_monthly_active_athletes": trends.approx_monthly_active_athletes,
+    "approx_pace_quantiles": trends.approx_pace_quantiles,
 }
 
 
@@ -97,6 +104,18 @@ def build_warehouse(spark: SparkSession, raw: DataFrame, out: str) -> Build:
     return Build(fact_location, calendar_location, checks_location, views)
 
 
+def open_build(spark: SparkSession, out: str) -> list[str]:
+    """Register a finished build's fact, calendar and reports as SQL views of this session; returns their names.
+
+    Views last as long as a session does, so a new one calls this first.
+    """
+    fact, calendar = warehouse.read_fact(spark, f"{out}/activity_fact"), spark.read.parquet(f"{out}/date_dimension")
+    names = {"activity_fact": fact, "date_dimension": calendar} | {name: report(fact) for name, report in FACT_REPORTS.items()}
+    for name, df in names.items():
+        df.createOrReplaceTempView(name)
+    return list(names)
+
+
 def refresh_reports(spark: SparkSession, fact: DataFrame, out: str) -> DataFrame:
     """Recompute and store every report; returns (report, rows, location) per report."""
     rows = []

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -102,8 +101,3 @@ def local_path(path: str) -> str:
 
 def is_local(path: str) -> bool:
     return "://" not in path or path.startswith("file:")
-
-
-def makedirs(path: str) -> None:
-    if is_local(path):
-        os.makedirs(local_path(path), exist_ok=True)

@@ -47,10 +47,10 @@ def test_scheduled_runs_and_repair(spark, work):
     store = upkeep.Warehouse(spark, f"{work}/store", f"{work}/raw")
     exports = spark.createDataFrame([("e.csv", 1, datetime(2024, 3, 5), EXPORT)], EXPORT_SCHEMA)
     runs = lambda: {tuple(r)[:5] for r in upkeep.replay_months(store, batches(spark, FILES), exports).collect()}
-    # March: 4, 5 and 9 are new; 5 is dated before the lookback.  April: 6 lies before it as well.
-    expected = {(date(2024, 3, 1), 2, 3, 7, 6), (date(2024, 4, 1), 2, 2, 9, 7)}
+    # March brings 4, 5 and 9; 5 is dated before the lookback, and the repeated row of 2 becomes one.  April brings 6 and 7.
+    expected = {(date(2024, 3, 1), 2, 3, 7, 5), (date(2024, 4, 1), 2, 2, 9, 7)}
     assert runs() == expected
-    assert sorted(r.activity_id for r in store.fact.read().collect()) == [1, 2, 2, 3, 4, 7, 9]
+    assert sorted(r.activity_id for r in store.fact.read().collect()) == [1, 2, 3, 4, 6, 7, 9]
     store = upkeep.Warehouse(spark, f"{work}/store", f"{work}/raw")  # as a later session finds it
     assert runs() == expected and len(store.raw.loads()) == 2
     assert {tuple(r) for r in store.repair_fact(f"{work}/repair").collect()} == {(date(2024, 1, 1), 0, 1, 2), (date(2024, 2, 1), 0, 1, 3)}
