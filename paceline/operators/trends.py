@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paceline.functions import exact, hours, iso_weekday, month_start, r2, ratio
-from paceline.operators.checks import normalized_type
 from paceline.operators.warehouse import calendar_days, calendar_months, calendar_weeks
 
 

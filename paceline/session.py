@@ -90,14 +90,5 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return root
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can use a local path."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
 def is_local(path: str) -> bool:
     return "://" not in path or path.startswith("file:")
