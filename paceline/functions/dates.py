@@ -24,14 +24,22 @@ def parse_activity_datetime(text: Column | str) -> Column:
     does not parse fails the job rather than silently becoming NULL.
     """
     text = _c(text)
-    collapsed = F.when(F.instr(text, "  ") > 0, F.regexp_replace(text, " +", " ")).otherwise(text)
-    parsed = F.to_timestamp_ntz(F.trim(collapsed), F.lit(ACTIVITY_DATE_PATTERN))
+    parsed = F.to_timestamp_ntz(_single_spaced(text), F.lit(ACTIVITY_DATE_PATTERN))
     return (F.when(text.isNull(), F.lit(None).cast("timestamp_ntz"))
             .when(parsed.isNull(),
                   F.raise_error(F.concat(F.lit("unparseable activity date text: "), text)))
             .otherwise(parsed))
 
 
+def _single_spaced(text: Column) -> Column:
+    return F.trim(F.when(F.instr(text, "  ") > 0, F.regexp_replace(text, " +", " ")).otherwise(text))
+
+
+def is_activity_datetime(text: Column | str) -> Column:
+    """Whether ``parse_activity_datetime`` can read the text; false for NULL."""
+    return F.try_to_timestamp(_single_spaced(_c(text)), F.lit(ACTIVITY_DATE_PATTERN)).isNotNull()
+
+
 def format_activity_datetime(ts: Column | str) -> Column:
     """Wall clock as export date text."""
     return F.date_format(_c(ts), ACTIVITY_DATE_PATTERN)

@@ -28,19 +28,23 @@ def check_not_null(df: DataFrame, column: str) -> DataFrame:
     return df.where(F.col(column).isNull())
 
 
-def _result(model: str, column: str, test: str, failures: DataFrame) -> DataFrame:
-    return failures.agg(F.count(F.lit(1)).alias("failures")).select(
-        F.lit(model).alias("model"), F.lit(column).alias("column_name"),
-        F.lit(test).alias("test"), F.col("failures").cast("long"))
+def declared_checks(model: str, df: DataFrame, unique: Sequence[str], not_null: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Failures of each check of one model, in a single pass over it.
 
-
-def _not_null_counts(model: str, df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Several not-null checks of one model in a single pass over it."""
-    counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
-    rows = [F.struct(F.lit(model).alias("model"), F.lit(c).alias("column_name"),
-                     F.lit("not_null").alias("test"), F.col(c).cast("long").alias("failures"))
-            for c in columns]
-    return counts.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+    A value fails ``unique`` once, however often it is repeated within its ``by`` group; NULLs are no values.
+    Each row that is NULL in a column fails its ``not_null``.
+    """
+    sets = [[*by, c] for c in unique]
+    groups = df.groupingSets(sets, *by, *unique).agg(
+        F.count(F.lit(1)).alias("n"), *[F.grouping(c).alias(f"without_{c}") for c in unique],
+        *[F.count_if(F.col(c).isNull()).alias(f"nulls_{c}") for c in not_null])
+    repeated = [F.count_if((F.col(f"without_{c}") == 0) & F.col(c).isNotNull() & (F.col("n") > 1)) for c in unique]
+    # Every grouping set holds all rows, so one of them counts the NULLs.
+    missing = [F.coalesce(F.sum(F.when(F.col(f"without_{unique[0]}") == 0, F.col(f"nulls_{c}"))), F.lit(0)) for c in not_null]
+    tests = [(c, "unique", n) for c, n in zip(unique, repeated)] + [(c, "not_null", n) for c, n in zip(not_null, missing)]
+    rows = [F.struct(F.lit(model).alias("model"), F.lit(c).alias("column_name"), F.lit(test).alias("test"), n.cast("long").alias("failures"))
+            for c, test, n in tests]
+    return groups.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
 
 
 #: The declared checks: model -> (unique columns, not-null columns, per-athlete?).
@@ -62,14 +66,9 @@ def data_tests(models: dict[str, DataFrame]) -> DataFrame:
     Unique failures count distinct non-NULL values occurring more than once;
     calendar and week columns are unique within each athlete.
     """
-    parts = []
-    for model, (unique_cols, not_null_cols, per_athlete) in DECLARED_CHECKS.items():
-        df = models[model]
-        by = ["athlete_id"] if per_athlete else []
-        for c in unique_cols:
-            parts.append(_result(model, c, "unique", check_unique(df, c, by)))
-        parts.append(_not_null_counts(model, df, not_null_cols))
-    return reduce(DataFrame.unionByName, parts)
+    return reduce(DataFrame.unionByName, [
+        declared_checks(model, models[model], unique, not_null, ["athlete_id"] if per_athlete else [])
+        for model, (unique, not_null, per_athlete) in DECLARED_CHECKS.items()])
 
 
 def duplicate_activity_ids(raw: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paceline.operators import checks, ingest, models, patterns, profiles, reports, staging, trends, warehouse
-from paceline.plans import build, loads, upkeep
+from paceline.plans import build, edit_sync, loads, upkeep, verified
 from paceline.session import run_folder
 from paceline.sources import api, export_csv
 from paceline.sources.raw_store import RawStore
@@ -294,6 +294,16 @@ def incremental_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.refresh(changed, loaded, staged(spark, data_dir), f"{run}/work/refresh")
 
 
+def activity_edit_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the API files, then bring edits of known activities into the stored raw table and fact; returns the changed rows."""
+    run = run_folder(spark, "activity_edit_sync")
+    store = _store(spark, data_dir, run)
+    loads.load_files(spark, store, f"{run}/work/load", batches=_batches(spark, data_dir))
+    tables = edit_sync.EditableTables(spark, f"{run}/warehouse")
+    tables.start(store.read())
+    return tables.sync(_batches(spark, data_dir), f"{run}/work/sync")
+
+
 # ---------------------------------------------------------------- patterns and trends
 
 def activity_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -461,6 +471,12 @@ def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read_fact(spark, result.fact_location)
 
 
+def verified_warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build, check and publish a warehouse without faulty rows; returns the published fact."""
+    out = verified.build_verified(spark, raw_table(spark, data_dir), run_folder(spark, "verified_warehouse_build"))
+    return warehouse.read_fact(spark, f"{out}/activity_fact")
+
+
 def report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scheduled run: load new API files and exports, rebuild the warehouse from the
     grown raw table, recompute every report and run the checks.  Returns one row

@@ -85,9 +85,20 @@ def api_activity_rows(batches: DataFrame) -> DataFrame:
     NULL, unknown keys are ignored, numbers read alike whether written 12 or
     12.0.  No deduplication.
     """
+    return _activity_rows(batches)
+
+
+def api_rows_with_keys(batches: DataFrame) -> DataFrame:
+    """``api_activity_rows`` with ``given_keys``: the keys that the object has with a value other than null."""
+    values = F.from_json("element", T.MapType(T.StringType(), T.StringType()))
+    given = F.map_filter(values, lambda key, value: value.isNotNull() & key.isin(*API_READ_KEYS))
+    return _activity_rows(batches, F.map_keys(given).alias("given_keys"))
+
+
+def _activity_rows(batches: DataFrame, *more: Column) -> DataFrame:
     obj = F.from_json(F.col("element"), API_OBJECT_SCHEMA)
     return _once(_all_elements(batches).select(
-        "file_name", F.col("position").cast("int").alias("position"), "athlete_id", "fetched_at", *_typed(obj)))
+        "file_name", F.col("position").cast("int").alias("position"), "athlete_id", "fetched_at", *_typed(obj), *more))
 
 
 def parsed_files(batches: DataFrame) -> DataFrame:

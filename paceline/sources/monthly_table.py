@@ -39,11 +39,13 @@ class MonthlyTable:
     def exists(self) -> bool:
         return bool(self._versions())
 
-    def read(self) -> DataFrame:
-        """The table as the last change left it."""
+    def read(self, months: DataFrame | None = None) -> DataFrame:
+        """The table as the last change left it, or only the files of some months (month_start_date)."""
+        wanted = None if months is None else {r[0] for r in months.select(_label(F.col(MONTH))).collect()}
         by_version: dict[str, list[str]] = {}
         for label, version in self.months().items():
-            by_version.setdefault(version, []).append(label)
+            if wanted is None or label in wanted:
+                by_version.setdefault(version, []).append(label)
         if not by_version:
             return self.spark.createDataFrame([], self.schema)
         current = F.lit(False)
