@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from paceline.operators import checks, ingest, models, patterns, profiles, reports, staging, trends, warehouse
 from paceline.plans import build, edit_sync, loads, upkeep, verified
 from paceline.session import run_folder
-from paceline.sources import api, export_csv
+from paceline.sources import api, archive, export_csv
 from paceline.sources.raw_store import RawStore
 from paceline.sources.tables import read_api_batches, read_exports, read_raw, table_path
 
@@ -250,6 +250,13 @@ def lookback_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.lookback_misses(taken_fact, warehouse.activity_fact(staging.stage_activities(raw)))
 
 
+def archive_restore(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive each athlete's raw activities as a CSV export, then read the raw table back from the files alone."""
+    folder = f"{run_folder(spark, 'archive_restore')}/exports"
+    archive.write_archive(raw_table(spark, data_dir), folder)
+    return archive.restore(spark, folder)
+
+
 def fact_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the API files, then upsert the refreshed facts into the stored fact."""
     run = run_folder(spark, "fact_incremental_merge")
