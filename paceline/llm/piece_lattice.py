@@ -15,8 +15,9 @@ model's own library; both ways give the same ids.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -33,6 +34,8 @@ WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 WORDS, LONGEST = 300_000, 40
 #: Other words that a task keeps with their ids; most of them do not come again.
 REMEMBERED = 100_000
+#: Characters encoded at a time, so that a task holds the ids of few texts.
+PART = 1 << 20
 
 
 @lru_cache(maxsize=2)
@@ -134,6 +137,19 @@ class PieceCodec:
         return b"".join(map(self.bytes.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
 
 
+def in_parts(texts: Iterable[str | None]) -> Iterator[list[str]]:
+    """All texts in order, in lists that end once they hold ``PART`` characters; null becomes empty."""
+    part, size = [], 0
+    for text in texts:
+        part.append(text or "")
+        size += len(part[-1])
+        if size >= PART:
+            yield part
+            part, size = [], 0
+    if part:
+        yield part
+
+
 @lru_cache(maxsize=1)
 def codec_of(model_file: str, common) -> PieceCodec:
     """The codec of this Python worker, from a broadcast table of common words."""
@@ -153,12 +169,12 @@ def encoded(docs: DataFrame, model_file: str, most: int = WORDS) -> DataFrame:
     common = spark.sparkContext.broadcast(packed_words(table))  # at most ``most`` words
 
     @F.pandas_udf("ids array<int>, n int, decoded boolean")
-    def encode(texts: pd.Series) -> pd.DataFrame:
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         codec = codec_of(model_file, common)
-        texts = [t or "" for t in texts]
-        found = codec.encode(texts)
-        return pd.DataFrame({"ids": [i.astype(np.int32) for i in found], "n": [len(i) for i in found],
-                             "decoded": [codec.decode(i) == t for i, t in zip(found, texts)]})
+        for texts in chain.from_iterable(map(in_parts, batches)):
+            found = codec.encode(texts)
+            yield pd.DataFrame({"ids": [i.astype(np.int32) for i in found], "n": [len(i) for i in found],
+                                "decoded": [codec.decode(i) == t for i, t in zip(found, texts)]})
 
     own = [F.col(f"`{c}`") for c in docs.columns if c not in ("piece_ids", "n_pieces", "decoded")]
     done = docs.select(F.struct(*own).alias("row"), encode("text").alias("pieces"))

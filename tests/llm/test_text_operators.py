@@ -211,3 +211,9 @@ def test_url_rules_and_templates(spark):
         ("", "", None, "allow"), ("b.com", "", None, "allow")]
     assert {(rows[i].template, rows[i].verdict) for i in range(5, 65)} == {("/ads/*", "block")}
     assert {rows[i].verdict for i in range(65, 125)} == {"allow"}
+
+
+def test_texts_are_encoded_in_parts(monkeypatch):
+    monkeypatch.setattr(piece_lattice, "PART", 5)
+    assert list(piece_lattice.in_parts(["abc", None, "de", "", "a long text", "x"])) == [["abc", "", "de"], ["", "a long text"], ["x"]]
+    assert list(piece_lattice.in_parts([])) == []
