@@ -2,10 +2,11 @@
 
 import json
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from paceline.functions import iso_wall_clock
-from paceline.operators import models, reports
+from paceline.operators import checks, models, reports, staging, warehouse
 from paceline.operators.components import connected_components
 from paceline.sources import api, export_csv
 from paceline.streaming.api_stream import ApiStream
@@ -58,3 +59,20 @@ def test_a_late_file_after_a_new_one_stays_out_of_the_fact(spark, work):
         batches(spark, files).write.parquet(f"{work}/landing/{k}")
         stream.run_available(f"{work}/landing")
     assert sorted(r.activity_id for r in stream.fact().collect()) == [1, 2]
+
+
+def test_calendars_are_made_by_many_tasks(spark):
+    raw = raw_frame(spark, [raw_row(10 * a + k, f"Jan {5 + k}, 20{10 + k}, 7:00:00 AM", "Run", 5.0, 1500.0, athlete_id=a) for a in range(20) for k in (0, 9)])
+    days = warehouse.date_dimension(staging.stage_activities(raw))
+    tasks = days.groupBy(F.spark_partition_id().alias("task")).count().collect()
+    assert len(tasks) == 4 and sum(r["count"] for r in tasks) == 20 * 3297
+
+
+def test_calendar_labels_equal_formatted_dates(spark):
+    raw = raw_frame(spark, [raw_row(1, "Dec 28, 0999, 7:00:00 AM", "Run"), raw_row(2, "Jan 9, 1001, 7:00:00 AM", "Run"),
+                            raw_row(3, "Feb 27, 2023, 7:00:00 AM", "Run", athlete_id=2), raw_row(4, "Mar 2, 2024, 7:00:00 AM", "Run", athlete_id=2)])
+    formatted = {"date_key": "int(date_format(date_day, 'yyyyMMdd'))", "month_name": "rpad(date_format(date_day, 'MMMM'), 9, ' ')",
+                 "month_short": "date_format(date_day, 'MMM')", "day_name": "rpad(date_format(date_day, 'EEEE'), 9, ' ')",
+                 "month_year": "date_format(date_day, 'MMM yyyy')"}
+    days = warehouse.date_dimension(staging.stage_activities(raw))
+    assert days.where(" OR ".join(f"NOT {c} <=> {text}" for c, text in formatted.items())).count() == 0
