@@ -76,3 +76,12 @@ def test_calendar_labels_equal_formatted_dates(spark):
                  "month_year": "date_format(date_day, 'MMM yyyy')"}
     days = warehouse.date_dimension(staging.stage_activities(raw))
     assert days.where(" OR ".join(f"NOT {c} <=> {text}" for c, text in formatted.items())).count() == 0
+
+
+def test_column_profile_counts_narrow_rows(spark):
+    rows = spark.createDataFrame([(1, 0.0, "a", True), (1, -0.0, "A", None), (None, float("nan"), None, None)], "i long, d double, s string, b boolean")
+    profile = checks.column_null_profile(rows, rows.columns)
+    assert sorted(map(tuple, profile.collect())) == [("b", 2, 1, 1), ("d", 0, 3, 2), ("i", 1, 2, 1), ("s", 1, 2, 2)]
+    assert sorted(map(tuple, checks.column_null_profile(rows.limit(0), ["i", "s"]).collect())) == [("i", 0, 0, 0), ("s", 0, 0, 0)]
+    # An Expand would copy every whole row once for each column.
+    assert "Expand" not in profile._jdf.queryExecution().executedPlan().toString()
