@@ -85,3 +85,17 @@ def test_column_profile_counts_narrow_rows(spark):
     assert sorted(map(tuple, checks.column_null_profile(rows.limit(0), ["i", "s"]).collect())) == [("i", 0, 0, 0), ("s", 0, 0, 0)]
     # An Expand would copy every whole row once for each column.
     assert "Expand" not in profile._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_large_export_is_parsed_in_parts(spark):
+    text = "Activity ID,Activity Name\r\n" + "".join(f'{i},"run\n{i}"\r\n' for i in range(5000))
+    files = pd.DataFrame({"file_name": ["f"], "athlete_id": [1], "exported_at": [pd.Timestamp("2024-01-05")], "content": [text]})
+    parts = list(export_csv._parse_partition(iter([files])))
+    assert max(map(len, parts)) <= 2000
+    rows = pd.concat(parts)
+    assert rows["record_number"].tolist() == list(range(1, 5001)) and rows["activity_name"].tolist() == [f"run\n{i}" for i in range(5000)]
+
+
+def test_lines_of_exports_end_at_any_break():
+    assert export_csv.parse_export_text("Activity ID,Activity Name\r1,a\u2028b\r2,\"c\rd\"\r\n\n3,e") == [
+        {"activity_id": "1", "activity_name": "a\u2028b"}, {"activity_id": "2", "activity_name": "c\rd"}, {"activity_id": "3", "activity_name": "e"}]
