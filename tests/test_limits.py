@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from paceline.functions import iso_wall_clock
 from paceline.operators import checks, models, reports, staging, warehouse
 from paceline.operators.components import connected_components
+from paceline.plans import build
 from paceline.sources import api, export_csv
 from paceline.streaming.api_stream import ApiStream
-from tests.rows import raw_frame, raw_row
+from tests.rows import golden_raw, raw_frame, raw_row
 from tests.test_ingest import batches, obj
 
 
@@ -99,3 +100,14 @@ def test_a_large_export_is_parsed_in_parts(spark):
 def test_lines_of_exports_end_at_any_break():
     assert export_csv.parse_export_text("Activity ID,Activity Name\r1,a\u2028b\r2,\"c\rd\"\r\n\n3,e") == [
         {"activity_id": "1", "activity_name": "a\u2028b"}, {"activity_id": "2", "activity_name": "c\rd"}, {"activity_id": "3", "activity_name": "e"}]
+
+
+def test_reports_of_reports_read_the_stored_one(spark, work, monkeypatch):
+    def again(fact):
+        raise AssertionError("the weekly grid is stored already")
+    monkeypatch.setattr(build, "FACT_REPORTS", {"weekly_activity": reports.weekly_activity, "weekly_activity_dashboard": again})
+    fact = warehouse.activity_fact(staging.stage_activities(golden_raw(spark)))
+    stored = build.store_reports(fact, work)
+    expected = reports.weekly_activity_dashboard(reports.weekly_activity(fact))
+    found = spark.read.parquet(stored["weekly_activity_dashboard"])
+    assert found.columns == expected.columns and sorted(map(repr, found.collect())) == sorted(map(repr, expected.collect()))
