@@ -111,3 +111,10 @@ def test_reports_of_reports_read_the_stored_one(spark, work, monkeypatch):
     expected = reports.weekly_activity_dashboard(reports.weekly_activity(fact))
     found = spark.read.parquet(stored["weekly_activity_dashboard"])
     assert found.columns == expected.columns and sorted(map(repr, found.collect())) == sorted(map(repr, expected.collect()))
+
+
+def test_weekly_and_monthly_calendars_are_made_by_many_tasks(spark):
+    fact = spark.range(40).selectExpr("id % 20 as athlete_id", "date_add(date'2020-01-06', int(id div 20) * 700) as activity_date")
+    for calendar, periods in ((warehouse.calendar_weeks, 101), (warehouse.calendar_months, 24)):
+        tasks = calendar(fact).groupBy(F.spark_partition_id().alias("task")).count().collect()
+        assert len(tasks) == 4 and sum(r["count"] for r in tasks) == 20 * periods
