@@ -58,6 +58,30 @@ def test_scheduled_runs_and_repair(spark, work):
     assert store.repair_fact(f"{work}/again").count() == 0
 
 
+def test_a_merge_writes_changed_rows_only(spark, work):
+    raw = [raw_row(i, f"Jan {i}, 2024, 7:00:00 AM", "Run", 5.0, 1500.0, athlete_id=i % 3) for i in range(1, 31)]
+    raw_frame(spark, [*raw, raw[-1]]).write.parquet(f"{work}/raw")
+    store = upkeep.Warehouse(spark, f"{work}/store", f"{work}/raw")
+    store.start()
+    before = _files(f"{work}/store/activity_fact/data")
+    store.raw.append(raw_frame(spark, [raw_row(31, "Jan 31, 2024, 7:00:00 AM", "Run", 5.0, 1500.0, athlete_id=1)]))
+    assert {(r.activity_id, r.n_stored, r.n_wanted) for r in store.merge_fact(f"{work}/merge").collect()} == {(30, 2, 1), (31, 0, 1)}
+    new = _files(f"{work}/store/activity_fact/data") - before
+    assert sum(spark.read.parquet(f).count() for f in new) == 2  # not the other 29 rows of the month
+    assert sorted(r.activity_id for r in store.fact.read().collect()) == list(range(1, 32))
+    assert store.merge_fact(f"{work}/again").count() == 0
+
+
+def test_many_changes_by_key_are_written_into_their_months(spark, work):
+    rows = lambda *r: spark.createDataFrame([(i, date.fromisoformat(d)) for i, d in r], "id long, day date")
+    table = MonthlyTable(spark, f"{work}/t", rows((1, "2024-01-05")).schema, differences.month_start("day"), key="id")
+    table.replace(rows(*[(i, "2024-01-05") for i in range(10)]))
+    for i, day in enumerate(["2024-02-01", "2024-01-07", "2024-02-09", "2024-03-01"]):
+        table.put(rows((i, day), (i, day)), rows((i, day)))
+        assert len(table.read().where(F.col("id") == i).where(F.col("day") == day).collect()) == 2 and table.read().count() == 11 + i
+    assert table.months() == {"m2024-01": "v-00000005", "m2024-02": "v-00000005", "m2024-03": "v-00000006"}  # written anew after the third change
+
+
 def test_folder_load(spark, work):
     raw_frame(spark, RAW).write.parquet(f"{work}/raw")
     for name, _, _, text in [*FILES, ("x/e.csv", 0, 0, EXPORT), ("x/none.csv", 0, 0, "Activity ID\n"), ("d.json", 0, 0, " []\n")]:
