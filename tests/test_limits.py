@@ -1,6 +1,7 @@
 """Inputs beyond usual sizes and shapes: long fields, long chains, many types, text after JSON, late files."""
 
 import json
+import re
 
 import pandas as pd
 from pyspark.sql import functions as F
@@ -118,3 +119,11 @@ def test_weekly_and_monthly_calendars_are_made_by_many_tasks(spark):
     for calendar, periods in ((warehouse.calendar_weeks, 101), (warehouse.calendar_months, 24)):
         tasks = calendar(fact).groupBy(F.spark_partition_id().alias("task")).count().collect()
         assert len(tasks) == 4 and sum(r["count"] for r in tasks) == 20 * periods
+
+
+def test_checks_of_a_calendar_do_not_shuffle_its_days(spark):
+    days = warehouse.date_dimension(staging.stage_activities(golden_raw(spark)))
+    found = checks.declared_checks("date_dimension", days, ["date_key", "date_day"], ["date_key"], ["athlete_id"])
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(athlete_id" in plan and not re.search(r"hashpartitioning\([^)]*date_(key|day)", plan)
+    assert {(r.column_name, r.test, r.failures) for r in found.collect()} == {("date_key", "unique", 0), ("date_day", "unique", 0), ("date_key", "not_null", 0)}
