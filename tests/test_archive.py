@@ -48,3 +48,31 @@ def test_a_file_is_an_export_like_any_other(spark, work):
 def test_empty_archive(spark, work):
     archive.write_archive(raw_frame(spark, []), f"{work}/files")
     assert archive.restore(spark, f"{work}/files").count() == 0
+
+
+def test_text_goes_through_python_once_as_lines_and_once_as_records(spark, work, monkeypatch):
+    raw = raw_frame(spark, _rows())
+    archive.write_archive(raw, f"{work}/files")
+    lines = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(f"{work}/files").count()
+    seen, plain = spark.sparkContext.accumulator(0), type(raw).mapInPandas
+
+    def counting(self, function, schema):
+        def counted(frames):
+            def each():
+                for rows in frames:
+                    seen.add(len(rows))
+                    yield rows
+            return function(each())
+        return plain(self, counted, schema)
+
+    monkeypatch.setattr(type(raw), "mapInPandas", counting)
+    archive.restore(spark, f"{work}/files").write.format("noop").mode("overwrite").save()
+    assert seen.value == lines + len(_rows())
+
+
+def test_a_file_that_names_no_athlete(spark, tmp_path):
+    for folder, text in [("athlete_id=7", 'Activity ID,Activity Name\n1,a\n2,"b\nc"\n'), ("other", "Activity ID,Activity Name\r\n3,x\r\n")]:
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / "made_up.csv").write_bytes(text.encode())
+    found = archive.restore(spark, str(tmp_path)).select("activity_id", "activity_name", "athlete_id")
+    assert sorted(map(tuple, found.collect())) == [(1, "a", 7), (2, "b\nc", 7), (3, "x", None)]
