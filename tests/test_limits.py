@@ -127,3 +127,17 @@ def test_checks_of_a_calendar_do_not_shuffle_its_days(spark):
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(athlete_id" in plan and not re.search(r"hashpartitioning\([^)]*date_(key|day)", plan)
     assert {(r.column_name, r.test, r.failures) for r in found.collect()} == {("date_key", "unique", 0), ("date_day", "unique", 0), ("date_key", "not_null", 0)}
+
+
+def test_storing_the_fact_computes_each_row_once(spark, work):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(name):
+        seen.add(1)
+        return name
+
+    fact = warehouse.activity_fact(staging.stage_activities(golden_raw(spark)))
+    warehouse.write_fact(fact.withColumn("activity_name", counted("activity_name")), f"{work}/fact")
+    assert seen.value == fact.count()
+    assert sorted(warehouse.read_fact(spark, f"{work}/fact").collect()) == sorted(fact.collect())
