@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -35,22 +36,27 @@ from paceline.operators.components import connected_components
 
 #: Percent of the union that two sets must share.
 SIMILAR = 80
-#: A shingle in this many texts is frequent.  The number rises so that at most
-#: ``MOST_FREQUENT`` shingles can be.
+#: A shingle in this many texts is frequent.  The number rises only if more than
+#: ``MOST_FREQUENT`` shingles are.
 FREQUENT, MOST_FREQUENT = 16, 4_000_000
 #: Texts drawn from each list of a shingle, with which the others are compared first.
 CENTRES = 5
 #: Size of the filter that spares rows a shuffle, and of the number of blocks it is put together from, as powers of two.
 FILTER_BITS, BLOCK = 27, 9
+#: Characters of text, and shingles to count, that a task works on at a time.
+PART, COUNTED = 1 << 18, 1 << 21
 #: 64-bit numbers in the parity sketch of a set.
 SKETCH = 16
 
 
-def _sets(batches: Iterator[pd.DataFrame], size: int = 500) -> Iterator[tuple[pd.DataFrame, list[np.ndarray]]]:
+def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, list[np.ndarray]]]:
+    """Rows with the sets of their texts, in parts of ``PART`` characters at most besides their first text."""
     for batch in batches:
-        for at in range(0, len(batch), size):
-            part = batch.iloc[at:at + size]
-            yield part, shingle_sets(part["text"].tolist())
+        part = np.cumsum([len(t or "") for t in batch["text"]], dtype=np.int64) // PART
+        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(batch)]
+        for a, b in pairwise(cuts):
+            rows = batch.iloc[a:b]
+            yield rows, shingle_sets(rows["text"].tolist())
 
 
 def frequent_shingles(docs: DataFrame) -> tuple[int, np.ndarray, np.ndarray]:
@@ -65,7 +71,9 @@ def frequent_shingles(docs: DataFrame) -> tuple[int, np.ndarray, np.ndarray]:
         held, size = [], 0
 
         def slices() -> pd.DataFrame:
-            found = np.sort(np.concatenate(held))
+            found = np.concatenate(held)
+            held.clear()
+            found.sort()
             first = np.flatnonzero(np.concatenate([[True], found[1:] != found[:-1]]))
             counts = np.diff(np.append(first, len(found)))
             found = found[first]
@@ -81,9 +89,9 @@ def frequent_shingles(docs: DataFrame) -> tuple[int, np.ndarray, np.ndarray]:
         for _, sets in _sets(batches):
             held += [s >> np.uint64(32 - slice_bits) for s in sets]
             size += sum(map(len, sets))
-            if size > 4_000_000:
+            if size > COUNTED:
                 yield slices()
-                held, size = [], 0
+                size = 0
         if size:
             yield slices()
 
@@ -98,16 +106,20 @@ def frequent_shingles(docs: DataFrame) -> tuple[int, np.ndarray, np.ndarray]:
 
     counts = stored(docs.select("text").mapInPandas(counted, "slice long, once binary, again binary, more binary")
                     .groupBy("slice").applyInPandas(summed, "total long, n long, shingle long"), "frequent_shingles")
-    # Each frequent shingle stands for ``least`` places in texts, which bounds their number.
-    total = docs.select(F.sum(F.length("text"))).first()[0] or 0
-    least = max(FREQUENT, total // 2 // MOST_FREQUENT)
+    grade = F.floor(8 * F.log2("n"))
+    total, least = 0, float("inf")
+    for row in counts.where("n is not null").groupBy(grade.alias("grade")).count().orderBy(F.desc("grade")).collect():  # a few hundred at any size
+        total += row["count"]
+        if total > MOST_FREQUENT:
+            break
+        least = row["grade"]
 
     def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             grades = np.log2(rows["n"].to_numpy(np.float64) + 1).astype(np.uint8)
             yield pd.DataFrame({"shingles": [rows["shingle"].to_numpy(np.uint64).tobytes()], "grades": [grades.tobytes()]})
 
-    rows = counts.where(F.col("n") >= least).select("shingle", "n").mapInPandas(packed, "shingles binary, grades binary").collect()
+    rows = counts.where(grade >= F.lit(least)).select("shingle", "n").mapInPandas(packed, "shingles binary, grades binary").collect()
     shingles, grades = np.frombuffer(b"".join(r.shingles for r in rows), np.uint64), np.frombuffer(b"".join(r.grades for r in rows), np.uint8)
     order = np.argsort(shingles)
     return slice_bits + 32, shingles[order], grades[order]
@@ -126,7 +138,7 @@ def parity(shingles: np.ndarray) -> np.ndarray:
 def prefixes(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, text_class, prefix_group, prefix, parity) of each document.  Without words the last four are null."""
     bits, frequent, grades = frequent_shingles(docs)
-    shared = docs.sparkSession.sparkContext.broadcast((frequent, np.append(grades, 0).astype(np.uint8)))
+    shared = docs.sparkSession.sparkContext.broadcast((np.append(frequent, np.uint64(0)), np.append(grades, np.uint8(0))))
 
     def number(raw: bytes) -> int:
         return int.from_bytes(hashlib.blake2b(raw, digest_size=8).digest(), "little", signed=True)
@@ -141,10 +153,10 @@ def prefixes(docs: DataFrame) -> DataFrame:
                     rows.append((0, None, None, None, None))
                     continue
                 first = found[:n - -(-n * SIMILAR // 100) + 1]
-                if len(frequent):
+                if len(frequent) > 1:  # the last one stands for none
                     short = found >> np.uint64(64 - bits)
-                    at = np.searchsorted(frequent, short)
-                    grade = np.where(np.append(frequent, 0)[at] == short, grades[at], 0)
+                    at = np.searchsorted(frequent[:-1], short)
+                    grade = np.where(frequent[at] == short, grades[at], 0)
                     if grade.any():
                         first = found[np.argsort(grade, kind="stable")[:len(first)]]
                 rows.append((n, number(found.tobytes()), number(first.tobytes() + n.to_bytes(8, "little")), first.view(np.int64), parity(found)))

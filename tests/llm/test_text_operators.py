@@ -54,6 +54,21 @@ def near_duplicates_by_brute_force(rows):
     return [(i, len(s)) for i, s in rows], label
 
 
+def test_shingles_stay_frequent_among_much_text(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "MOST_FREQUENT", 1000)
+    passage = " ".join(f"p{i}" for i in range(30))
+    rows = spark.createDataFrame([(i, passage + "".join(f" w{i}x{k}" for k in range(1000))) for i in range(20)], "doc_id long, text string")
+    assert len(near_duplicates.frequent_shingles(rows)[1]) == 26
+
+
+def test_texts_are_taken_in_parts_of_bounded_size(monkeypatch):
+    monkeypatch.setattr(near_duplicates, "PART", 100)
+    batch = pd.DataFrame({"text": ["a b c d e f"] * 40 + [None] + ["long " * 60, "x"]})
+    parts = list(near_duplicates._sets(iter([batch, batch[:0]])))
+    assert [t for rows, _ in parts for t in rows["text"]] == list(batch["text"])
+    assert all(len(rows) == len(sets) and rows["text"][1:].map(lambda t: len(t or "")).sum() <= 100 for rows, sets in parts)
+
+
 def test_near_duplicates_match_brute_force(docs):
     sizes, label = near_duplicates_by_brute_force(docs.where("doc_id is not null").collect())
     got = near_duplicates.duplicate_components(docs.where("doc_id is not null")).collect()
